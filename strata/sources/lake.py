@@ -177,3 +177,56 @@ def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
+
+
+TRANSACTIONAL_FORMATS = ("delta", "iceberg", "hudi")
+VERSION_PREFIX = "_v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Replace a table so readers see either the old or the new rows.
+
+    Transactional formats overwrite in one commit.  For plain files the rows
+    go to a new version folder under ``path``; Spark writes the folder's
+    ``_SUCCESS`` marker last, and ``read_current`` only reads the newest
+    folder that has one.  Old versions are left for the operator's retention.
+    """
+    if fmt in TRANSACTIONAL_FORMATS:
+        df.write.format(fmt).mode("overwrite").save(path)
+        return path
+    import time
+    import uuid
+
+    version = f"{path.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).mode("errorifexists").save(version)
+    return version
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version folder of a replaced table, or None."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    best = None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(VERSION_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")) and (best is None or name > best):
+                best = name
+    return None if best is None else f"{path.rstrip('/')}/{best}"
+
+
+def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read the current rows of a table written by ``replace_table``."""
+    if fmt in TRANSACTIONAL_FORMATS:
+        return spark.read.format(fmt).load(path)
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return spark.read.format(fmt).load(version)
