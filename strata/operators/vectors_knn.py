@@ -20,8 +20,6 @@ Vector tables have an ``id`` column (any type), ``dim`` and a unit-length
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -33,7 +31,9 @@ from strata.functions.vectors import dot
 def _topk_rows(q_ids, q, d_ids, d, k: int, exclude_self: bool) -> pd.DataFrame:
     """Best ``k`` data rows per query row (cosine of unit vectors), ties by data id."""
     if len(q_ids) == 0 or len(d_ids) == 0:
-        return pd.DataFrame({"qid": [], "nid": [], "score": []})
+        # Object columns, so Arrow converts an empty result to the declared id type.
+        return pd.DataFrame({"qid": pd.Series([], dtype=object), "nid": pd.Series([], dtype=object),
+                             "score": pd.Series([], dtype=float)})
     s = q @ d.T
     d_ids = np.asarray(d_ids, dtype=object)
     q_ids = np.asarray(q_ids, dtype=object)
