@@ -92,6 +92,13 @@ def tiled_topk(queries: DataFrame, data: DataFrame, k: int, block: int = 2048, e
     return _best(_score_tiles(q, d, ["dim", "qb", "db"], k, exclude_self, id_type), k)
 
 
+def _assign(v: np.ndarray, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster (first best on ties, so the smaller index) and cosine per unit row."""
+    s = v @ cents.T
+    a = np.argmax(s, axis=1)
+    return a, s[np.arange(len(a)), a]
+
+
 def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, max_iter: int = 300,
                      tol: float = 0.0) -> tuple[DataFrame, np.ndarray]:
     """Spherical k-means on unit vectors ``v`` (one dim) to a fixed point.
@@ -99,7 +106,9 @@ def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, max_iter: int = 30
     Returns (rows id, cluster, similarity; centroids).  Each vector goes to
     the centroid with the highest cosine (ties: the smaller cluster); each
     centroid is the unit-length mean of its members; an emptied cluster is
-    re-seeded with the vector least similar to its own centroid.
+    re-seeded with the vector least similar to its own centroid.  Every
+    iteration is one pass in which each task returns only per-cluster sums
+    and counts (k x dim numbers), merged on the driver.
     """
     vecs = vecs.select("id", "v").persist()
     init = vecs.orderBy(F.xxhash64("id", F.lit(seed))).limit(k).collect()
@@ -107,33 +116,51 @@ def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, max_iter: int = 30
         raise ValueError(f"need at least {k} vectors, got {len(init)}")
     cents = np.array([r.v for r in init], dtype=float)
 
-    def assign(c: np.ndarray) -> DataFrame:
-        lit = F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in c])
-        sims = F.transform(lit, lambda cv: dot("v", cv))
-        best = F.array_position(sims, F.array_max(sims)) - 1
-        return vecs.select("id", "v", best.cast("int").alias("cluster"), F.array_max(sims).alias("similarity"))
+    def sums(c: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+        def run(batches):
+            acc, cnt, worst = np.zeros_like(c), np.zeros(len(c)), None
+            for pdf in batches:
+                v = _stack(pdf["v"])
+                a, sim = _assign(v, c)
+                np.add.at(acc, a, v)
+                cnt += np.bincount(a, minlength=len(c))
+                i = int(np.argmin(sim))
+                if worst is None or sim[i] < worst[0]:
+                    worst = (float(sim[i]), v[i].tolist())
+            yield pd.DataFrame({"cluster": np.arange(len(c)), "n": cnt.astype("int64"),
+                                "s": list(acc.tolist()), "worst_sim": [worst[0] if worst else 2.0] * len(c),
+                                "worst_v": [worst[1] if worst else [0.0] * c.shape[1]] * len(c)})
+
+        rows = vecs.mapInPandas(run, "cluster int, n bigint, s array<double>, worst_sim double, "
+                                     "worst_v array<double>").collect()
+        acc, cnt = np.zeros_like(c), np.zeros(len(c))
+        worst = []
+        for r in rows:
+            acc[r.cluster] += np.asarray(r.s)
+            cnt[r.cluster] += r.n
+            if r.cluster == 0:
+                worst.append((r.worst_sim, r.worst_v))
+        return acc, cnt, sorted(worst)
 
     for _ in range(max_iter):
-        a = assign(cents)
-        sums = a.select("cluster", F.posexplode("v").alias("j", "x")).groupBy("cluster", "j").agg(
-            F.sum("x").alias("s")).collect()
-        new = np.zeros_like(cents)
-        for r in sums:
-            new[r.cluster, r.j] = r.s
-        norms = np.linalg.norm(new, axis=1)
-        empty = np.where(norms == 0)[0]
-        if len(empty):
-            far = a.orderBy("similarity", F.xxhash64("id")).limit(len(empty)).collect()
-            for c, r in zip(empty, far):
-                new[c] = np.asarray(r.v)
-                norms[c] = np.linalg.norm(new[c])
-        new = new / norms[:, None]
+        acc, cnt, worst = sums(cents)
+        empty = np.where(cnt == 0)[0]
+        for c, (_, v) in zip(empty, worst):
+            acc[c] = np.asarray(v)
+        new = acc / np.linalg.norm(acc, axis=1)[:, None]
         if len(empty) == 0 and np.max(np.abs(new - cents)) <= tol:
             cents = new
             break
         cents = new
-    final = assign(cents).select("id", "cluster", "similarity")
-    return final, cents
+    final = cents
+
+    def label(batches):
+        for pdf in batches:
+            a, sim = _assign(_stack(pdf["v"]), final)
+            yield pd.DataFrame({"id": pdf["id"], "cluster": a.astype("int32"), "similarity": sim})
+
+    id_type = vecs.schema["id"].dataType.simpleString()
+    return vecs.mapInPandas(label, f"id {id_type}, cluster int, similarity double"), cents
 
 
 def ivf_topk(vecs: DataFrame, k: int = 10, target_recall: float = 0.95, sample: int = 256, block: int = 2048,

@@ -23,14 +23,25 @@ def _audit(spark: SparkSession, lake_dir: str) -> DataFrame:
     return Lake(spark, lake_dir).table("audit_events").select(*AUDIT_COLS)
 
 
-def is_ingested(status: Column | str = "status") -> Column:
+def ingested(status: Column | str = "status") -> Column:
+    """Filter predicate: status is exactly INGESTED (pushed down to the scan)."""
     s = F.col(status) if isinstance(status, str) else status
-    return F.coalesce(s == F.lit(INGESTED), F.lit(False))
+    return s == F.lit(INGESTED)
 
 
-def is_failed(status: Column | str = "status") -> Column:
+def failed(status: Column | str = "status") -> Column:
+    """Filter predicate: status starts with FAILED (pushed down to the scan)."""
     s = F.col(status) if isinstance(status, str) else status
-    return F.coalesce(s.startswith("FAILED"), F.lit(False))
+    return s.startswith("FAILED")
+
+
+def is_ingested(status: Column | str = "status") -> Column:
+    """The same test as a boolean that is false, not null, for a null status."""
+    return F.coalesce(ingested(status), F.lit(False))
+
+
+def is_failed(status: Column | str = "status") -> Column:
+    return F.coalesce(failed(status), F.lit(False))
 
 
 def daily_ingestion_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -78,7 +89,7 @@ def status_code_of(status: Column | str = "status") -> Column:
 
 def failure_reasons(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Failed attempts grouped by the remote status code in their message."""
-    a = _audit(spark, lake_dir).filter(is_failed())
+    a = _audit(spark, lake_dir).filter(failed())
     return a.groupBy(status_code_of().alias("status_code")).agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("paper_id").alias("papers"),
@@ -98,7 +109,7 @@ FROM audit_events WHERE status LIKE 'FAILED%' GROUP BY 1
 
 def duplicate_ingestions(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Storage keys downloaded more than once: distinct (event_id, timestamp) >= 2."""
-    a = _audit(spark, lake_dir).filter(is_ingested())
+    a = _audit(spark, lake_dir).filter(ingested())
     # Per (key, event) first, so the distinct count needs no second pass.
     per_event = a.groupBy("storage_path", "event_id", "timestamp").agg(
         F.count(F.lit(1)).alias("n"), F.min("paper_id").alias("paper_id")
@@ -159,7 +170,7 @@ def path_date_of(path: Column | str = "storage_path") -> Column:
 def landing_key_mismatch(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Ingested rows whose key date is not the UTC day they were logged."""
     a = _audit(spark, lake_dir).filter(
-        is_ingested() & F.col("timestamp").isNotNull() & F.col("paper_id").isNotNull()
+        ingested() & F.col("timestamp").isNotNull() & F.col("paper_id").isNotNull()
     )
     expected = F.concat(
         F.lit(RAW_PREFIX), F.date_format(F.to_date("timestamp"), "yyyy-MM-dd"), F.lit("/"),
@@ -213,7 +224,7 @@ def missing_raw_objects(spark: SparkSession, lake_dir: str) -> DataFrame:
     """INGESTED audit rows whose key names no landed document."""
     lake = Lake(spark, lake_dir)
     keys = lake.table("raw_documents").select("storage_path")
-    a = _audit(spark, lake_dir).filter(is_ingested())
+    a = _audit(spark, lake_dir).filter(ingested())
     return (
         a.join(keys, "storage_path", "left_anti")
         .groupBy("paper_id", "storage_path")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.audit import ingested_on, is_ingested
+from strata.plans.audit import ingested, ingested_on
 from strata.plans.sql_common import STRIP_RE_SQL
 from strata.sources import documents
 from strata.sources.lake import Lake
@@ -138,7 +138,7 @@ FROM raw_documents GROUP BY 1 HAVING count(*) >= 2
 def unaudited_objects(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Landed documents that no successful audit row points to."""
     lake = Lake(spark, lake_dir)
-    pointed = lake.table("audit_events").filter(is_ingested()).select("storage_path")
+    pointed = lake.table("audit_events").filter(ingested()).select("storage_path").distinct()
     raw = _raw(spark, lake_dir).select(
         "storage_path", "paper_id", "ingestion_date", "modified", F.length("content").cast("bigint").alias("content_length")
     )

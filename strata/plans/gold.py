@@ -73,9 +73,11 @@ def embed_new_papers(
     Returns the rows appended by this run.
     """
     target = Lake(spark, target_dir)
+    # Distinct ids first: a paper holding many chunk rows is reduced on the map side.
     done = target.table_or_empty("chunks").select("paper_id")
     for c in existing_chunks:
         done = done.unionByName(c.select("paper_id"))
+    done = done.distinct()
     work = latest_papers(papers).join(done, "paper_id", "left_anti")
     rows, rejects = embed_papers(work, make_encoder, run_ts, run_dir(spark, "gold-staging"))
     append(rows, target.path("chunks"))
@@ -111,7 +113,8 @@ def embed_chunks_model(spark: SparkSession, lake_dir: str, make_encoder: Callabl
     dimension reject the paper.
     """
     lake = Lake(spark, lake_dir)
-    work = latest_papers(lake.table("papers")).join(lake.table("chunks").select("paper_id"), "paper_id", "left_anti")
+    done = lake.table("chunks").select("paper_id").distinct()
+    work = latest_papers(lake.table("papers")).join(done, "paper_id", "left_anti")
     encoder = make_encoder or (lambda: HashingEncoder(dim))
     rows, _ = embed_papers(work, encoder, run_ts, run_dir(spark, "model-staging"), dim=dim)
     return rows

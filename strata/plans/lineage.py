@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.audit import is_failed, is_ingested
+from strata.plans.audit import failed, ingested, is_failed, is_ingested
 from strata.plans.discovery import capped_entries
 from strata.sources.lake import Lake
 
@@ -60,8 +60,9 @@ def _stage_events(spark: SparkSession, lake_dir: str) -> DataFrame:
     return _union([
         capped_entries(spark, lake_dir, keep=["fetched_at"]).select(
             "paper_id", F.lit("discovered").alias("stage"), F.col("fetched_at").alias("at")),
-        audit.filter(is_ingested()).select("paper_id", F.lit("ingested").alias("stage"), F.col("timestamp").alias("at")),
-        audit.filter(is_failed()).select("paper_id", F.lit("failed").alias("stage"), F.col("timestamp").alias("at")),
+        audit.filter(ingested() | failed()).select(
+            "paper_id", F.when(ingested(), F.lit("ingested")).otherwise(F.lit("failed")).alias("stage"),
+            F.col("timestamp").alias("at")),
         lake.table("raw_documents").select(
             "paper_id", F.lit("landed").alias("stage"), F.col("ingestion_date").cast("timestamp").alias("at")),
         lake.table("papers").select("paper_id", F.lit("extracted").alias("stage"), F.col("processed_timestamp").alias("at")),

@@ -103,7 +103,7 @@ def document_length_quantiles(spark: SparkSession, lake_dir: str, accuracy: int
 def unprocessed_papers(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Current papers with no chunk in the chunk table yet: the embedding work list."""
     lake = Lake(spark, lake_dir)
-    done = lake.table("chunks").select("paper_id")
+    done = lake.table("chunks").select("paper_id").distinct()
     return current_papers(spark, lake_dir).join(done, "paper_id", "left_anti")
 
 
