@@ -20,10 +20,15 @@ WS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 WORD_RE = f"[^{WS}]+"
-# Leading run, or a trailing run that starts right after a non-blank
-# character; the look-behind keeps long inner blank runs linear.
-STRIP_RE = rf"\A[{WS}]+|(?<![{WS}])[{WS}]++\z"
 WS_RUN_RE = f"[{WS}]+"
+# The same code points as characters, for trimming.
+WS_CHARS = (
+    "".join(chr(c) for c in range(0x09, 0x0E))
+    + "".join(chr(c) for c in range(0x1C, 0x21))
+    + "\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -31,8 +36,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove whitespace from both ends, like ``str.strip()``."""
-    return F.regexp_replace(_col(c), F.lit(STRIP_RE), F.lit(""))
+    """Remove whitespace from both ends, like ``str.strip()``.
+
+    ``trim`` with an explicit character set only looks at the ends, so it
+    costs nothing for the middle of a long text.
+    """
+    return F.trim(_col(c), F.lit(WS_CHARS))
 
 
 def words(c: Column | str) -> Column:

@@ -305,16 +305,19 @@ SELECT * FROM r WHERE rule IS NOT NULL
 """
 
 
-def approx_distinct_papers_daily(spark: SparkSession, lake_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Per UTC day: exact event count and a HyperLogLog++ estimate of distinct papers.
-
-    The sketch has a fixed size per day and merges across partitions, so the
-    shuffle carries sketches, not paper ids.
+def approx_distinct_papers_daily(spark: SparkSession, lake_dir: str, lg_k: int = 14) -> DataFrame:
+    """Per UTC day: exact event count and a sketch estimate of distinct papers.
+
+    The estimate is a DataSketches HLL sketch with 2^lg_k buckets (about
+    0.8% relative error at lg_k 14).  Small sets stay in the sketch's
+    coupon-list modes, which count exactly, so a day with few papers gets its
+    exact count.  Sketches merge across partitions and days, so the shuffle
+    carries one bounded sketch per day and partition, never paper ids.
     """
     a = _audit(spark, lake_dir).filter(F.col("timestamp").isNotNull())
     return a.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("paper_id", rsd).cast("bigint").alias("papers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("paper_id", lg_k)).cast("bigint").alias("papers"),
     )
 
 
