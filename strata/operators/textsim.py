@@ -37,10 +37,11 @@ def shingle_hashes(papers: DataFrame, text: str = "full_text", k: int = SHINGLE)
     Papers with fewer than ``k`` words have no shingles and no rows.
     """
     w = papers.select("paper_id", lower_words(text).alias("_w")).filter(F.size("_w") >= k)
+    # Hash the k words of each window as k separate values: no shingle strings are built.
     sh = w.select(
         "paper_id",
         F.explode(F.transform(F.sequence(F.lit(0), F.size("_w") - k),
-                              lambda i: F.xxhash64(F.array_join(F.slice("_w", i + 1, k), " ")))).alias("token"),
+                              lambda i: F.xxhash64(*[F.col("_w")[i + j] for j in range(k)]))).alias("token"),
     )
     return sh.distinct()
 
@@ -61,13 +62,15 @@ def similar_sets(shingles: DataFrame, threshold: float) -> DataFrame:
     ``shingles`` is distinct (paper_id, token).  Sets must be distinct (one
     representative per identical set); see ``collapse_identical``.
     """
-    sizes = shingles.groupBy("paper_id").agg(F.count(F.lit(1)).alias("size"))
     freq = shingles.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = shingles.join(freq, "token").join(sizes, "paper_id")
+    ranked = shingles.join(freq, "token")
     order = Window.partitionBy("paper_id").orderBy("freq", "token")
+    # The set size comes from the same window partition, so it costs no extra shuffle.
+    ranked = ranked.withColumn("_r", F.row_number().over(order)).withColumn(
+        "size", F.count(F.lit(1)).over(Window.partitionBy("paper_id")))
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    prefix = ranked.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= prefix_len).select(
-        "token", "paper_id", "size")
+    prefix = ranked.filter(F.col("_r") <= prefix_len).select("token", "paper_id", "size")
+    sizes = shingles.groupBy("paper_id").agg(F.count(F.lit(1)).alias("size"))
     a, b = prefix.alias("a"), prefix.alias("b")
     cand = a.join(b, F.col("a.token") == F.col("b.token")).filter(
         (F.col("a.paper_id") < F.col("b.paper_id"))
