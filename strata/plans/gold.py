@@ -187,3 +187,11 @@ GOLD_TABLE_COMPACTION_SQL = f"""
 WITH {CURRENT_CHUNKS_CTE}
 SELECT chunk_id, paper_id, title, chunk_index, chunk_text, vector_string, created_at FROM current_chunks
 """
+
+REEMBED_CHUNKS_SQL = """
+WITH c AS (SELECT paper_id, chunk_index, chunk_text, count(*) AS copies FROM chunks
+           WHERE chunk_text IS NOT NULL GROUP BY paper_id, chunk_index, chunk_text)
+SELECT paper_id, chunk_index, chunk_text, {vec} AS embedding,
+       array_to_string(list_transform({vec}, lambda x: CAST(x AS VARCHAR)), ',') AS vector_string, copies
+FROM c
+""".format(vec="list_transform(range(0, 8), lambda j: CAST(('0x' || substr(md5(chunk_text), 2 * j + 1, 2)) AS INTEGER) / 256.0)")

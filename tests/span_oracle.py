@@ -16,7 +16,7 @@ def parse_time(s):
     return t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t.tzinfo else None
 
 
-def judge(payload):
+def classify(payload):
     """(reason or None, fields dict) for one payload."""
     try:
         o = json.loads(payload) if payload is not None else None
@@ -53,7 +53,7 @@ def messages(lake):
         m["attempts"].add(r.delivery_attempt)
         m["rows"] += 1
     for mid, m in out.items():
-        m["reason"], m["span"] = judge(m["payload"])
+        m["reason"], m["span"] = classify(m["payload"])
         m["publish_time"] = m["publish_time"].tz_convert("UTC").tz_localize(None).to_pydatetime()
     return out
 
