@@ -3,7 +3,7 @@
 Messages are redelivered (higher ``delivery_attempt``) and copied, so every
 report starts from the first delivery of each message, parses its payload
 once, and keeps one span per (trace_id, span_id) - the lowest message_id.
-Both reductions are ``min(struct(...))`` aggregations with map-side partial
+Both reductions are ``min_by`` aggregations with map-side partial
 aggregation, so a hot trace or service is never gathered in one task.
 """
 
@@ -24,7 +24,8 @@ SPAN_FIELDS = ["trace_id", "span_id", "parent_span_id", "name", "service", "stat
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Per message_id: payload and publish_time of its lowest delivery_attempt,
     the largest attempt, distinct attempts and all rows."""
-    first = F.min(F.struct("delivery_attempt", "payload", "publish_time")).alias("_f")
+    # Rows equal in (message_id, delivery_attempt) are copies, so min_by on the attempt is exact.
+    first = F.min_by(F.struct("payload", "publish_time"), "delivery_attempt").alias("_f")
     return messages.groupBy("message_id").agg(
         first,
         F.max("delivery_attempt").alias("max_attempt"),
@@ -44,9 +45,10 @@ def valid_spans(parsed: DataFrame) -> DataFrame:
         "message_id", "publish_time", *[F.col(f"span.{c}").alias(c) for c in SPAN_FIELDS]
     )
     rest = [c for c in v.columns if c not in ("trace_id", "span_id", "message_id")]
-    best = F.min(F.struct("message_id", *rest)).alias("_b")
-    return v.groupBy("trace_id", "span_id").agg(best).select(
-        "trace_id", "span_id", "_b.message_id", *[F.col(f"_b.{c}").alias(c) for c in rest]
+    # message_id is unique per message, so the lowest one picks exactly one row.
+    best = F.min_by(F.struct(*rest), "message_id").alias("_b")
+    return v.groupBy("trace_id", "span_id").agg(best, F.min("message_id").alias("message_id")).select(
+        "trace_id", "span_id", "message_id", *[F.col(f"_b.{c}").alias(c) for c in rest]
     )
 
 
