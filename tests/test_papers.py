@@ -76,3 +76,27 @@ def test_chunking_plan_has_no_shuffle_or_python(spark):
     df = spark.createDataFrame([("p", "t", "a b c")], "paper_id string, title string, full_text string")
     plan = chunking.chunk_papers(df)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("lake", LAKES)
+def test_document_length_quantiles(spark, lake):
+    from tests.conftest import duck_rows
+    _, rows = duck_rows(f"{papers.PAPER_WORD_COUNTS_SQL}", lake_dir(lake))
+    n = sorted(r[1] for r in rows)
+    got = papers.document_length_quantiles(spark, lake_dir(lake)).first()
+    assert got.papers == len(n) and got.max_words == max(n)
+    for q, v in [(0.5, got.p50), (0.9, got.p90), (0.99, got.p99)]:
+        ranks = [(i + 1) / len(n) for i, x in enumerate(n) if x == v]
+        assert ranks and min(abs(r - q) for r in ranks) <= 0.01 + 1 / len(n)
+
+
+def test_embed_chunks_model_checks_dimension(spark):
+    from strata.plans import gold
+    got = gold.embed_chunks_model(spark, lake_dir("sf0.01"), dim=64)
+    rows = got.collect()
+    assert rows and all(len(r.embedding) == 64 for r in rows)
+    assert all(abs(sum(x * x for x in r.embedding) - 1) < 1e-9 or sum(r.embedding) == 0 for r in rows)
+    # A model that answers with the wrong dimension rejects every paper.
+    from strata.operators.embedding import HashingEncoder
+    bad = gold.embed_chunks_model(spark, lake_dir("sf0.01"), make_encoder=lambda: HashingEncoder(32), dim=64)
+    assert bad.count() == 0
