@@ -28,6 +28,8 @@ def tree_depth(nodes: DataFrame, group: list[str], node: str, parent: str) -> Da
     spark = nodes.sparkSession
     work_dir(spark)
     keys = group + [node]
+    # The nodes are read twice below (as children and as parents): materialize them once.
+    nodes = nodes.select(*keys, parent).checkpoint()
     gk = [f"_g{i}" for i in range(len(group))]
     ids = nodes.select(*[F.col(c).alias(g) for c, g in zip(group, gk)], F.col(node).alias("_pid"),
                        F.lit(True).alias("_has"))
@@ -43,7 +45,7 @@ def tree_depth(nodes: DataFrame, group: list[str], node: str, parent: str) -> Da
         F.when(is_root, F.col(node)).alias("root"),
     ).checkpoint()
     longest = state.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    for _ in range(int(math.log2(max(longest, 1))) + 3):
+    for i in range(int(math.log2(max(longest, 1))) + 3):
         pending = state.filter(F.col("_anc").isNotNull())
         if pending.isEmpty():
             break
@@ -64,7 +66,11 @@ def tree_depth(nodes: DataFrame, group: list[str], node: str, parent: str) -> Da
             F.when(a_done, F.col("_dist") + F.col("_a_depth")).alias("depth"),
             F.when(a_done, F.col("_a_root")).alias("root"),
         )
-        state = state.filter(F.col("_anc").isNull()).unionByName(moved).checkpoint()
+        nxt = state.filter(F.col("_anc").isNull()).unionByName(moved)
+        # Cache between rounds; cut the lineage with a reliable checkpoint every third round.
+        nxt = nxt.checkpoint() if i % 3 == 2 else nxt.persist()
+        state.unpersist()
+        state = nxt
     return state.select(*keys, parent, "depth", "root")
 
 
