@@ -100,7 +100,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             m2.select(F.col("u").alias("a"), F.col("m").alias("b")))
         nxt = small.filter(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct().checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() > 0 or e.exceptAll(nxt).limit(1).count() > 0
+        changed = _fingerprint(nxt) != _fingerprint(e)
         e = nxt
         if not changed:
             break
@@ -109,3 +109,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     roots = e.select(F.col("u").alias("node")).distinct().join(labels, "node", "left_anti").select(
         "node", F.col("node").alias("component"))
     return labels.unionByName(roots)
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and order-free hash sums of an edge set: one aggregation, no shuffle of edges."""
+    h = F.xxhash64("u", "v")
+    r = edges.agg(F.count(F.lit(1)), F.sum(h % F.lit(1_000_000_007)), F.bit_xor(h)).first()
+    return tuple(r)

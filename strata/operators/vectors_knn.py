@@ -20,12 +20,12 @@ Vector tables have an ``id`` column (any type), ``dim`` and a unit-length
 from __future__ import annotations
 
 import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.vectors import dot
 
 
 def _topk_rows(q_ids, q, d_ids, d, k: int, exclude_self: bool) -> pd.DataFrame:
@@ -164,73 +164,84 @@ def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, max_iter: int = 30
 
 
 def ivf_topk(vecs: DataFrame, k: int = 10, target_recall: float = 0.95, sample: int = 256, block: int = 2048,
-             seed: int = 17, exact_below: int = 50_000) -> DataFrame:
+             seed: int = 17, exact_below: int = 50_000, max_lists: int = 4096,
+             train_per_list: int = 64) -> DataFrame:
     """Approximate k nearest neighbours of every vector, within the same ``dim``.
 
-    Returns (qid, nid, score, rank); ``nprobe`` is chosen per dim so that the
-    recall on ``sample`` random queries reaches ``target_recall``.  A dim
-    with fewer than ``exact_below`` vectors is answered exactly on tiles,
-    which is cheaper than building an index for it.
+    Returns (qid, nid, score, rank).  The quantizer has min(sqrt(n),
+    ``max_lists``) lists and is trained on a sample of about
+    ``train_per_list`` vectors per list, so its size and training cost are
+    bounded whatever n is.  ``nprobe`` is chosen per dim so that the recall on
+    ``sample`` random queries, against the exact answer, reaches
+    ``target_recall``.  A dim with fewer than ``exact_below`` vectors is
+    answered exactly on tiles, which is cheaper than building an index.
     """
     out = None
     for dim in [r.dim for r in vecs.select("dim").distinct().collect()]:
-        part = _ivf_one_dim(vecs.filter(F.col("dim") == dim), k, target_recall, sample, block, seed, exact_below)
+        part = _ivf_one_dim(vecs.filter(F.col("dim") == dim), k, target_recall, sample, block, seed, exact_below,
+                            max_lists, train_per_list)
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def _ivf_one_dim(vecs: DataFrame, k: int, target: float, sample: int, block: int, seed: int,
-                 exact_below: int) -> DataFrame:
+                 exact_below: int, max_lists: int, train_per_list: int) -> DataFrame:
+    spark = vecs.sparkSession
     n = vecs.count()
-    lists = max(1, int(round(math.sqrt(n))))
+    lists = min(max_lists, max(1, int(round(math.sqrt(n)))))
     if n < exact_below or lists < 2:
         return tiled_topk(vecs, vecs, k, block)
-    assigned, cents = spherical_kmeans(vecs, lists, seed=seed, max_iter=20, tol=1e-9)
-    vecs = vecs.join(assigned.select("id", F.col("cluster").alias("list")), "id").checkpoint()
-    cent = cents
-
-    # List sizes decide how many sub-blocks a list is split into.
-    sizes = {r.list: r.n for r in vecs.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()}
-    subs = {c: max(1, math.ceil(m / block)) for c, m in sizes.items()}
-    sub_lit = F.create_map(*[x for c, s in subs.items() for x in (F.lit(c), F.lit(s))])
-
-    data = vecs.select("id", "dim", "v", "list", F.pmod(F.xxhash64("id"), sub_lit[F.col("list")]).alias("sub"))
-
-    def probes(q: DataFrame, nprobe: int) -> DataFrame:
-        lit = F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in cent])
-        sims = F.transform(lit, lambda cv: dot("v", cv))
-        ranked = F.slice(F.transform(F.array_sort(F.transform(
-            F.sequence(F.lit(0), F.lit(len(cent) - 1)), lambda i: F.struct((-sims[i]).alias("s"), i.alias("c")))),
-            lambda x: x["c"]), 1, nprobe)
-        p = q.select("id", "dim", "v", F.explode(ranked).alias("list"))
-        p = p.select("id", "dim", "v", "list", F.explode(F.sequence(F.lit(0), sub_lit[F.col("list")] - 1)).alias("sub"))
-        return p.select(*[F.col(c).alias(c) for c in ["id", "dim", "v", "list", "sub"]])
-
+    train = vecs.sample(fraction=min(1.0, lists * train_per_list / n), seed=seed)
+    _, cents = spherical_kmeans(train, lists, seed=seed, max_iter=20, tol=1e-9)
+    cb = spark.sparkContext.broadcast(cents)  # lists x dim numbers, bounded by max_lists
     id_type = vecs.schema["id"].dataType.simpleString()
 
+    def nearest_lists(nprobe: int):
+        def run(batches):
+            c = cb.value
+            for pdf in batches:
+                s = _stack(pdf["v"]) @ c.T
+                top = np.argsort(-s, axis=1, kind="stable")[:, :nprobe]
+                yield pd.DataFrame({"id": pdf["id"], "dim": pdf["dim"], "v": pdf["v"],
+                                    "lists": [row.astype("int32").tolist() for row in top]})
+        return run
+
+    def with_lists(df: DataFrame, nprobe: int) -> DataFrame:
+        return df.select("id", "dim", "v").mapInPandas(
+            nearest_lists(nprobe), f"id {id_type}, dim int, v array<double>, lists array<int>")
+
+    data = with_lists(vecs, 1).select("id", "dim", "v", F.col("lists")[0].alias("list")).checkpoint()
+    # Lists larger than a block are split into sub-blocks so a hot list spreads over tasks.
+    sizes = data.groupBy("list").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > block).collect()
+    subs = {r.list: math.ceil(r.n / block) for r in sizes}
+    n_sub = F.coalesce(F.create_map(*[x for c, m in subs.items() for x in (F.lit(c), F.lit(m))])[F.col("list")]
+                       if subs else F.lit(None).cast("int"), F.lit(1))
+    data = data.select("id", "dim", "v", "list", F.pmod(F.xxhash64("id"), n_sub).alias("sub"))
+
     def search(q: DataFrame, nprobe: int) -> DataFrame:
-        return _best(_score_tiles(probes(q, nprobe), data, ["dim", "list", "sub"], k, True, id_type), k)
+        p = with_lists(q, nprobe).select("id", "dim", "v", F.explode("lists").alias("list"))
+        p = p.select("id", "dim", "v", "list", F.explode(F.sequence(F.lit(0), n_sub - 1)).alias("sub"))
+        p = p.select(*[F.col(c).alias(c) for c in ["id", "dim", "v", "list", "sub"]])
+        return _best(_score_tiles(p, data, ["dim", "list", "sub"], k, True, id_type), k)
 
-    # Calibrate nprobe on a sample against the exact answer.
+    # Calibrate nprobe on a sample of queries against the exact answer.
     qs = vecs.orderBy(F.xxhash64("id", F.lit(seed + 1))).limit(sample).select(
         F.col("id").alias("id"), F.col("dim").alias("dim"), F.col("v").alias("v")).checkpoint()
-    exact = tiled_topk(qs, vecs.select("id", "dim", "v"), k, block).select("qid", "nid", "score").collect()
+    exact = tiled_topk(qs, vecs.select("id", "dim", "v"), k, block).select("qid", "score").collect()
     truth: dict = {}
     for r in exact:
         truth.setdefault(r.qid, []).append(r.score)
     nprobe = 1
-    while nprobe < len(cent):
-        got = search(qs, nprobe).select("qid", "score").collect()
+    while nprobe < lists:
         mine: dict = {}
-        for r in got:
+        for r in search(qs, nprobe).select("qid", "score").collect():
             mine.setdefault(r.qid, []).append(r.score)
-        hits = 0
-        total = 0
+        hits = total = 0
         for qid, scores in truth.items():
             cut = min(scores) - 1e-12
             hits += min(len(scores), sum(1 for s in mine.get(qid, []) if s >= cut))
             total += len(scores)
         if total == 0 or hits / total >= target:
             break
-        nprobe = min(len(cent), nprobe * 2)
+        nprobe = min(lists, nprobe * 2)
     return search(vecs.select(F.col("id").alias("id"), F.col("dim").alias("dim"), F.col("v").alias("v")), nprobe)
