@@ -153,8 +153,8 @@ def embed_requests(
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write an outcome once and read it back, so outside calls are never repeated."""
-    df.write.mode("overwrite").parquet(path)
+    """Write an outcome once to a new ``path`` and read it back, so outside calls are never repeated."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -272,7 +272,7 @@ def check_audit(audit: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """
     tagged = audit.select(*AUDIT_COLS).withColumn("rule", audit_rule(audit))
     tagged.withColumn("check", F.coalesce(F.col("rule"), F.lit("valid"))).write.mode(
-        "overwrite"
+        "errorifexists"
     ).partitionBy("check").parquet(out_dir)
     back = audit.sparkSession.read.parquet(out_dir)
     valid = back.filter(F.col("check") == "valid").select(*AUDIT_COLS)

@@ -163,7 +163,7 @@ def reembed_chunks(spark: SparkSession, lake_dir: str, make_encoder: Callable[[]
                          text="chunk_text")
     out = run_dir(spark, "reembed")
     staged = stage(emb, f"{out}/outcome")
-    staged.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejects")
+    staged.filter(F.col("error").isNotNull()).write.mode("errorifexists").parquet(f"{out}/rejects")
     return staged.filter(F.col("error").isNull()).select(
         "paper_id", "chunk_index", "chunk_text", "embedding", format_vector("embedding").alias("vector_string"), "copies")
 

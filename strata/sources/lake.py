@@ -171,14 +171,6 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[st
     w.save(path)
 
 
-def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Overwrite sink."""
-    w = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(path)
-
-
 TRANSACTIONAL_FORMATS = ("delta", "iceberg", "hudi")
 VERSION_PREFIX = "_v="
 
