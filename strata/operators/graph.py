@@ -87,6 +87,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     work_dir(spark)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint()
+    seen = _fingerprint(e)
     while True:
         # Large star: link every neighbour larger than u to the smallest of u's closed neighbourhood.
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -100,8 +101,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             m2.select(F.col("u").alias("a"), F.col("m").alias("b")))
         nxt = small.filter(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct().checkpoint()
-        changed = _fingerprint(nxt) != _fingerprint(e)
-        e = nxt
+        now = _fingerprint(nxt)
+        e, changed, seen = nxt, now != seen, now
         if not changed:
             break
     # At the fixed point every edge joins a node to its component's smallest node.

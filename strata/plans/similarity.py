@@ -76,9 +76,10 @@ SELECT term, count(*) AS documents, CAST(sum(tf) AS BIGINT) AS occurrences FROM
 
 def _similar_pairs(spark: SparkSession, lake_dir: str, threshold: float) -> tuple[DataFrame, DataFrame]:
     """(pairs of representatives with J >= threshold, paper -> representative)."""
-    sh = textsim.shingle_hashes(_current(spark, lake_dir)).checkpoint()
+    # Read several times below; the lineage is one scan and one aggregation, so a cache suffices.
+    sh = textsim.shingle_hashes(_current(spark, lake_dir)).persist()
     reps, members = textsim.collapse_identical(sh)
-    return textsim.similar_sets(reps, threshold), members.checkpoint()
+    return textsim.similar_sets(reps, threshold), members.persist()
 
 
 def near_duplicate_papers(spark: SparkSession, lake_dir: str, threshold: float = 0.8) -> DataFrame:
