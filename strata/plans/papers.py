@@ -111,3 +111,34 @@ UNPROCESSED_PAPERS_SQL = f"""
 WITH {CURRENT_PAPERS_CTE}
 SELECT * FROM current_papers WHERE paper_id NOT IN (SELECT paper_id FROM chunks WHERE paper_id IS NOT NULL)
 """
+
+
+def gold_backlog_daily(spark: SparkSession, lake_dir: str, batch_size: int = chunking.BATCH_SIZE) -> DataFrame:
+    """Embedding backlog by extraction day: current papers with no chunk yet.
+
+    Per UTC day of processed_timestamp: papers waiting, their words, the
+    chunks they will yield and the encoder requests (at most ``batch_size``
+    chunks of one paper each) the embedding job will send for them.
+    """
+    pending = chunking.with_words(unprocessed_papers(spark, lake_dir)).select(
+        F.to_date("processed_timestamp").alias("day"), F.size("_words").alias("n_words"))
+    n_chunks = chunking.chunk_count(F.col("n_words"))
+    return pending.groupBy("day").agg(
+        F.count(F.lit(1)).alias("papers"),
+        F.sum("n_words").cast("bigint").alias("words"),
+        F.sum(n_chunks).cast("bigint").alias("chunks"),
+        F.sum(F.ceil(n_chunks / F.lit(batch_size))).cast("bigint").alias("requests"),
+    )
+
+
+GOLD_BACKLOG_DAILY_SQL = f"""
+WITH {PAPER_WORDS_CTE},
+pending AS (SELECT w.paper_id, len(w.w) AS n, c.processed_timestamp
+            FROM paper_words w JOIN current_papers c USING (paper_id)
+            WHERE w.paper_id NOT IN (SELECT paper_id FROM chunks WHERE paper_id IS NOT NULL)),
+k AS (SELECT *, CASE WHEN n = 0 THEN 0 ELSE 1 + greatest(0, ceil((n - 200) / 160.0)) END AS n_chunks FROM pending)
+SELECT CAST(timezone('UTC', processed_timestamp) AS DATE) AS day, count(*) AS papers,
+       CAST(sum(n) AS BIGINT) AS words, CAST(sum(n_chunks) AS BIGINT) AS chunks,
+       CAST(sum(ceil(n_chunks / 32.0)) AS BIGINT) AS requests
+FROM k GROUP BY 1
+"""

@@ -28,6 +28,11 @@ def test_request_batches(spark, lake):
     assert_same(papers.request_batches(spark, lake_dir(lake)), papers.REQUEST_BATCHES_SQL, lake_dir(lake))
 
 
+@pytest.mark.parametrize("lake", LAKES + ["sf0.1"])
+def test_gold_backlog_daily(spark, lake):
+    assert_same(papers.gold_backlog_daily(spark, lake_dir(lake)), papers.GOLD_BACKLOG_DAILY_SQL, lake_dir(lake))
+
+
 @pytest.mark.parametrize("lake", LAKES)
 def test_unprocessed_papers(spark, lake):
     assert_same(papers.unprocessed_papers(spark, lake_dir(lake)), papers.UNPROCESSED_PAPERS_SQL, lake_dir(lake))
