@@ -1,0 +1 @@
+"""Column expressions: text, ids and keys, vectors, span payloads."""

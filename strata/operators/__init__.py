@@ -1,0 +1 @@
+"""Reusable DataFrame operators: reductions, chunking, embedding, fetch, graphs, similarity."""

@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.retry import call_with_retry
@@ -31,7 +31,7 @@ OUTCOME_SCHEMA = (
 )
 
 
-def download_error(url, status) -> F.Column:
+def download_error(url: Column, status: Column) -> Column:
     return F.concat(F.lit("Failed to download PDF from "), url, F.lit(", status code: "), status.cast("string"))
 
 

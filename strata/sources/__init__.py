@@ -1,0 +1 @@
+"""Lake tables, search feeds and landed documents."""

@@ -8,6 +8,8 @@ parameter so a transactional table format can be used where it is installed.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -192,9 +194,6 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     if fmt in TRANSACTIONAL_FORMATS:
         df.write.format(fmt).mode("overwrite").save(path)
         return path
-    import time
-    import uuid
-
     version = f"{path.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     df.write.format(fmt).mode("errorifexists").save(version)
     return version

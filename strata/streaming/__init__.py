@@ -1,0 +1 @@
+"""Streaming forms of the lake jobs over landing folders."""
