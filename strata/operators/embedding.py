@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.retry import call_with_retry
+from strata.session import ship_package
 
 BATCH_SIZE = 32
 
@@ -114,6 +115,7 @@ def embed_requests(
 
     ``keys`` must start with paper_id and chunk_index (the request key).
     """
+    ship_package(chunks.sparkSession)
     keys = keys or ["paper_id", "chunk_index"]
     if keys[:2] != ["paper_id", "chunk_index"]:
         raise ValueError("keys must start with paper_id, chunk_index")

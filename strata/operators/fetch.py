@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.retry import call_with_retry
+from strata.session import ship_package
 
 OUTCOME_SCHEMA = (
     "paper_id string, download_url string, http_status int, content binary, "
@@ -92,6 +93,8 @@ def fetch_with_retry(
     Any status but 200 is a failure and is retried; the last status is kept.
     """
 
+    ship_package(requests.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = make_transport()
         for pdf in batches:

@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import ship_package
+
 
 
 def _topk_rows(q_ids, q, d_ids, d, k: int, exclude_self: bool) -> pd.DataFrame:
@@ -61,6 +63,7 @@ def _stack(series) -> np.ndarray:
 def _score_tiles(queries: DataFrame, data: DataFrame, keys: list[str], k: int, exclude_self: bool,
                  id_type: str) -> DataFrame:
     """Cogroup queries and data on ``keys`` and keep the k best per query per group."""
+    ship_package(queries.sparkSession)
 
     def score(qp: pd.DataFrame, dp: pd.DataFrame) -> pd.DataFrame:
         out = _topk_rows(list(qp["id"]), _stack(qp["v"]), list(dp["id"]), _stack(dp["v"]), k, exclude_self)
@@ -110,6 +113,7 @@ def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, max_iter: int = 30
     iteration is one pass in which each task returns only per-cluster sums
     and counts (k x dim numbers), merged on the driver.
     """
+    ship_package(vecs.sparkSession)
     vecs = vecs.select("id", "v").persist()
     init = vecs.orderBy(F.xxhash64("id", F.lit(seed))).limit(k).collect()
     if len(init) < k:

@@ -70,3 +70,36 @@ def local_session(cores: int | None = None, app: str = "strata") -> SparkSession
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Partition functions (encoders, transports, tile scoring) are pickled by
+    reference to their modules, so executors must import ``strata`` whatever
+    their working directory.  The package's sources are zipped once per
+    application on the driver and registered with ``addPyFile``, which copies
+    them to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    import strata
+
+    root = os.path.dirname(os.path.abspath(strata.__file__))
+    fd, path = tempfile.mkstemp(prefix="strata-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, dirs, files in os.walk(root):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.session import use_utc
+from strata.session import ship_package, use_utc
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -113,6 +113,7 @@ class Lake:
 
     def __post_init__(self) -> None:
         use_utc(self.spark)
+        ship_package(self.spark)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.{self.fmt}"
