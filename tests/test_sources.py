@@ -87,3 +87,25 @@ def test_fetch_with_retry(spark):
     assert got["p1"].http_status == 200 and got["p1"].content == b"p1" and got["p1"].attempts == 1
     assert got["p7"].http_status == 404 and got["p7"].attempts == 4 and got["p7"].content is None
     assert got["p7"].error == "Failed to download PDF from https://arxiv.org/pdf/p7.pdf, status code: 404"
+
+
+def test_partition_functions_import_from_any_directory(tmp_path):
+    """A fresh driver started outside the repository runs a Python-worker operator."""
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = (
+        f"import sys; sys.path.insert(0, {repo!r})\n"
+        "from strata.session import local_session\n"
+        "from strata.operators.retry import with_retries\n"
+        "s = local_session(2); s.sparkContext.setLogLevel('ERROR')\n"
+        "df = s.range(20).withColumnRenamed('id', 'k')\n"
+        "from strata.plans.spans import FlakyCall\n"
+        "print('rows', with_retries(df, 'k', lambda: FlakyCall(7)).count())\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True,
+                         timeout=600)
+    assert "rows 20" in out.stdout, out.stderr[-2000:]
