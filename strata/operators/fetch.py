@@ -77,51 +77,72 @@ class Transport(Protocol):
 
 
 class HttpStatusError(Exception):
-    def __init__(self, url: str, status: int) -> None:
-        super().__init__(f"Failed to download PDF from {url}, status code: {status}")
+    def __init__(self, message: str, status: int) -> None:
+        super().__init__(message)
         self.status = status
 
 
-def fetch_with_retry(
+def fetch_urls(
     requests: DataFrame,
     make_transport: Callable[[], Transport],
+    keys: list[str],
+    url: str = "url",
     retries: int = 3,
     delay: float = 0.0,
+    failure: Callable[[str, int], str] | None = None,
 ) -> DataFrame:
-    """Fetch every (paper_id, download_url) row through a transport with retries.
+    """Fetch every row's ``url`` through a transport with bounded retries.
 
-    Any status but 200 is a failure and is retried; the last status is kept.
+    Returns ``keys``, the url, http_status of the last attempt, content
+    (bytes, null on failure), content_length, attempts and error.  Any status
+    but 200 is a failure and is retried.
     """
-
     ship_package(requests.sparkSession)
+    message = failure or (lambda u, st: f"request to {u} failed with status code: {st}")
+    cols = keys + [url]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = make_transport()
         for pdf in batches:
-            out = {k: [] for k in ["paper_id", "download_url", "http_status", "content",
-                                   "content_length", "attempts", "error"]}
-            for pid, url in zip(pdf["paper_id"], pdf["download_url"]):
+            out = {k: list(pdf[k]) for k in cols}
+            extra = {k: [] for k in ["http_status", "content", "content_length", "attempts", "error"]}
+            for u in pdf[url]:
                 last = {"status": None}
 
-                def attempt(_: int, url=url, last=last):
-                    status, body = transport.get(url)
+                def attempt(_: int, u=u, last=last):
+                    status, body = transport.get(u)
                     last["status"] = status
                     if status != 200:
-                        raise HttpStatusError(url, status)
+                        raise HttpStatusError(message(u, status), status)
                     return body
 
                 body, n, err = call_with_retry(attempt, retries, delay)
-                out["paper_id"].append(pid)
-                out["download_url"].append(url)
-                out["http_status"].append(last["status"])
-                out["content"].append(body if err is None else None)
-                out["content_length"].append(len(body) if err is None and body is not None else None)
-                out["attempts"].append(n)
-                out["error"].append(None if err is None else err.split(": ", 1)[-1])
-            frame = pd.DataFrame(out)
+                extra["http_status"].append(last["status"])
+                extra["content"].append(body if err is None else None)
+                extra["content_length"].append(len(body) if err is None and body is not None else None)
+                extra["attempts"].append(n)
+                extra["error"].append(None if err is None else err.split(": ", 1)[-1])
+            frame = pd.DataFrame({**out, **extra})
             frame["http_status"] = frame["http_status"].astype("Int32")
             frame["content_length"] = frame["content_length"].astype("Int64")
             frame["attempts"] = frame["attempts"].astype("int32")
+            frame["content"] = frame["content"].astype(object)
+            frame["error"] = frame["error"].astype(object)
             yield frame
 
-    return requests.select("paper_id", "download_url").mapInPandas(run, OUTCOME_SCHEMA)
+    key_schema = ", ".join(f"{k} {requests.schema[k].dataType.simpleString()}" for k in cols)
+    schema = (f"{key_schema}, http_status int, content binary, content_length bigint, attempts int, "
+              "error string")
+    return requests.select(*cols).mapInPandas(run, schema)
+
+
+def fetch_with_retry(
+    requests: DataFrame,
+    make_transport: Callable[[], Transport],
+    retries: int = 3,
+    delay: float = 0.0,
+) -> DataFrame:
+    """Fetch every (paper_id, download_url) document through a transport with retries."""
+    out = fetch_urls(requests, make_transport, ["paper_id"], url="download_url", retries=retries, delay=delay,
+                     failure=lambda u, st: f"Failed to download PDF from {u}, status code: {st}")
+    return out.select("paper_id", "download_url", "http_status", "content", "content_length", "attempts", "error")

@@ -109,3 +109,42 @@ def test_partition_functions_import_from_any_directory(tmp_path):
     out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True,
                          timeout=600)
     assert "rows 20" in out.stdout, out.stderr[-2000:]
+
+
+class FakeSearch:
+    """Made-up search service: a two-entry Atom feed, or 503 for the keyword 'down'."""
+
+    FEED = ('<feed xmlns="http://www.w3.org/2005/Atom"><entry><id>http://x/abs/2401.00001v2</id>'
+            '<title>A\n  title</title></entry><entry><id>http://x/abs/2401.00002</id><title>B</title></entry></feed>')
+
+    def get(self, url):
+        return (503, None) if "%22down%22" in url else (200, self.FEED.encode())
+
+
+def test_search_feeds_then_parse(spark):
+    from strata.sources.feeds import feed_entries, parse_feeds, search_feeds
+    kw = spark.createDataFrame([("LLM observability", None), ("down", 5)], "keyword string, max_results int")
+    got = search_feeds(kw, FakeSearch, retries=2)
+    rows = {r.keyword: r for r in got.collect()}
+    assert rows["down"].http_status == 503 and rows["down"].attempts == 3 and rows["down"].body is None
+    assert rows["LLM observability"].url.endswith("all%3A%22LLM%20observability%22&max_results=3")
+    responses = got.select(F.monotonically_increasing_id().alias("response_id"), "keyword", "max_results",
+                           F.current_timestamp().alias("fetched_at"), "http_status", "body")
+    parsed = parse_feeds(responses)
+    ents = feed_entries(parsed, capped_only=True).collect()
+    assert sorted((e.paper_id, e.version, e.title) for e in ents) == [("2401.00001", 2, "A   title"), ("2401.00002", None, "B")]
+    assert {r.reason for r in parsed.collect()} == {None, "http_503"}
+
+
+def test_read_loose_documents(spark, tmp_path):
+    from strata.sources.documents import read_loose_documents
+    base = tmp_path / "bucket" / "bronze" / "arxiv_papers"
+    for day, pid, body in [("2026-04-08", "2401.00001", b"a\x0cb"), ("2026-04-09", "2401.00002", b"c")]:
+        d = base / f"ingestion_date={day}"
+        d.mkdir(parents=True)
+        (d / f"{pid}.pdf").write_bytes(body)
+    got = {r.storage_path: r for r in read_loose_documents(spark, str(base)).collect()}
+    assert set(got) == {"bronze/arxiv_papers/ingestion_date=2026-04-08/2401.00001.pdf",
+                        "bronze/arxiv_papers/ingestion_date=2026-04-09/2401.00002.pdf"}
+    r = got["bronze/arxiv_papers/ingestion_date=2026-04-08/2401.00001.pdf"]
+    assert r.paper_id == "2401.00001" and str(r.ingestion_date) == "2026-04-08" and bytes(r.content) == b"a\x0cb"
