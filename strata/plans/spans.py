@@ -184,3 +184,82 @@ def retry_outcomes(spark: SparkSession, lake_dir: str, retries: int = 3) -> Data
     """The bounded per-row retry rule applied to every distinct message."""
     items = Lake(spark, lake_dir).table("span_messages").select("message_id").distinct()
     return with_retries(items, "message_id", lambda: FlakyCall(7), retries=retries)
+
+
+# Spans in SQL: first delivery per message, JSON typed field by field, validity rules.
+_SPAN_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_STR = "CASE WHEN obj AND json_type(payload, '$.{f}') = 'VARCHAR' THEN json_extract_string(payload, '$.{f}') END AS {f}"
+_INT = ("CASE WHEN obj AND json_type(payload, '$.{f}') IN ('BIGINT', 'UBIGINT') "
+        "THEN CAST(json_extract(payload, '$.{f}') AS BIGINT) END AS {f}")
+SPANS_CTE = f"""
+firsts AS (
+  SELECT message_id, arg_min_null(payload, delivery_attempt) AS payload,
+         arg_min_null(publish_time, delivery_attempt) AS publish_time,
+         max(delivery_attempt) AS max_attempt, count(DISTINCT delivery_attempt) AS deliveries, count(*) AS n_rows
+  FROM span_messages GROUP BY message_id),
+objs AS (
+  SELECT *, coalesce(regexp_matches(payload, '^\\s*[{{].*[}}]\\s*$', 's')
+                     AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS obj
+  FROM firsts),
+typed AS (
+  SELECT *, {", ".join(_STR.format(f=f) for f in ["trace_id", "span_id", "parent_span_id", "name", "service",
+                                                  "status_code", "model", "start_time", "end_time"])},
+         {", ".join(_INT.format(f=f) for f in ["input_tokens", "output_tokens"])}
+  FROM objs),
+timed AS (
+  SELECT * REPLACE (
+           CASE WHEN regexp_matches(start_time, '{_SPAN_ISO}') THEN TRY_CAST(replace(start_time, 'z', 'Z') AS TIMESTAMPTZ) END AS start_time,
+           CASE WHEN regexp_matches(end_time, '{_SPAN_ISO}') THEN TRY_CAST(replace(end_time, 'z', 'Z') AS TIMESTAMPTZ) END AS end_time)
+  FROM typed),
+judged AS (
+  SELECT *, CASE WHEN NOT obj THEN 'not_object'
+                 WHEN NOT coalesce(trace_id <> '' AND span_id <> '' AND service IS NOT NULL, false) THEN 'missing_field'
+                 WHEN NOT coalesce(end_time >= start_time, false) THEN 'bad_time' END AS reason
+  FROM timed),
+kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trace_id, span_id ORDER BY message_id) AS rn
+                 FROM judged WHERE reason IS NULL) WHERE rn = 1)
+"""
+
+SPANS_PARSED_SQL = f"""
+WITH {SPANS_CTE}
+SELECT message_id, trace_id, span_id, parent_span_id, name, service, status_code, model, start_time, end_time,
+       (epoch_us(end_time) - epoch_us(start_time)) / 1000.0 AS duration_ms, input_tokens, output_tokens, publish_time
+FROM judged WHERE reason IS NULL
+"""
+
+SPAN_QUARANTINE_SQL = f"""
+WITH {SPANS_CTE}
+SELECT message_id, reason, deliveries, max_attempt, payload FROM judged WHERE reason IS NOT NULL
+"""
+
+REDELIVERY_STATS_SQL = f"""
+WITH {SPANS_CTE}
+SELECT max_attempt AS attempts, count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS valid_messages,
+       CAST(sum(n_rows) AS BIGINT) AS "rows"
+FROM judged GROUP BY max_attempt
+"""
+
+TOKEN_USAGE_DAILY_SQL = f"""
+WITH {SPANS_CTE}
+SELECT CAST(timezone('UTC', start_time) AS DATE) AS day, model, count(*) AS spans,
+       CAST(sum(coalesce(input_tokens, 0)) AS BIGINT) AS input_tokens,
+       CAST(sum(coalesce(output_tokens, 0)) AS BIGINT) AS output_tokens, count(DISTINCT trace_id) AS traces
+FROM kept GROUP BY 1, 2
+"""
+
+SERVICE_ERROR_RATE_HOURLY_SQL = f"""
+WITH {SPANS_CTE}
+SELECT service, date_trunc('hour', timezone('UTC', start_time)) AS hour, count(*) AS spans,
+       count(*) FILTER (WHERE status_code = 'ERROR') AS errors,
+       count(*) FILTER (WHERE status_code IS NULL OR status_code = 'UNSET') AS unset,
+       count(*) FILTER (WHERE status_code = 'ERROR') / count(*) AS error_rate
+FROM kept GROUP BY 1, 2
+"""
+
+LATE_SPANS_SQL = f"""
+WITH {SPANS_CTE}
+SELECT message_id, trace_id, span_id, service, end_time, publish_time,
+       (epoch_us(publish_time) - epoch_us(end_time)) / 3600000000.0 AS delay_hours
+FROM kept WHERE (epoch_us(publish_time) - epoch_us(end_time)) / 3600000000.0 > 1
+"""

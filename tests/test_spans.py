@@ -5,7 +5,7 @@ import pytest
 
 from strata.plans import spans
 from tests import span_oracle
-from tests.conftest import lake_dir
+from tests.conftest import assert_same, lake_dir
 
 LAKES = ["sf0.01", "odd", "sf0.1"]
 
@@ -123,3 +123,19 @@ def test_retry_outcomes(spark, lake):
     for r in spans.retry_outcomes(spark, lake_dir(lake)).collect():
         f = r.message_id % 7
         assert r.attempts == min(f + 1, 4) and r.succeeded == (f <= 3) and (r.error is None) == (f <= 3)
+
+
+SQL_CASES = [
+    (spans.spans_parsed, spans.SPANS_PARSED_SQL),
+    (spans.span_quarantine, spans.SPAN_QUARANTINE_SQL),
+    (spans.redelivery_stats, spans.REDELIVERY_STATS_SQL),
+    (spans.token_usage_daily, spans.TOKEN_USAGE_DAILY_SQL),
+    (spans.service_error_rate_hourly, spans.SERVICE_ERROR_RATE_HOURLY_SQL),
+    (spans.late_spans, spans.LATE_SPANS_SQL),
+]
+
+
+@pytest.mark.parametrize("lake", LAKES)
+@pytest.mark.parametrize("query,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_reference_sql(spark, lake, query, sql):
+    assert_same(query(spark, lake_dir(lake)), sql, lake_dir(lake))
