@@ -263,3 +263,21 @@ SELECT message_id, trace_id, span_id, service, end_time, publish_time,
        (epoch_us(publish_time) - epoch_us(end_time)) / 3600000000.0 AS delay_hours
 FROM kept WHERE (epoch_us(publish_time) - epoch_us(end_time)) / 3600000000.0 > 1
 """
+
+# Depth by walking up parent links; a walk that never reaches a root (missing parent, or a
+# cycle, which repeats past the trace's span count) yields null.
+TRACE_DEPTH_SQL = f"""
+WITH RECURSIVE {SPANS_CTE},
+nodes AS (SELECT trace_id, span_id, parent_span_id FROM kept),
+sizes AS (SELECT trace_id, count(*) AS n FROM nodes GROUP BY trace_id),
+walk(trace_id, span_id, node, parent, depth) AS (
+  SELECT trace_id, span_id, span_id, parent_span_id, 0 FROM nodes
+  UNION ALL
+  SELECT w.trace_id, w.span_id, p.span_id, p.parent_span_id, w.depth + 1
+  FROM walk w JOIN nodes p ON p.trace_id = w.trace_id AND p.span_id = w.parent
+  JOIN sizes z ON z.trace_id = w.trace_id
+  WHERE w.parent IS NOT NULL AND w.depth < z.n),
+roots AS (SELECT trace_id, span_id, depth, node FROM walk WHERE parent IS NULL)
+SELECT n.trace_id, n.span_id, n.parent_span_id, CAST(r.depth AS INTEGER) AS depth, r.node AS root_span_id
+FROM nodes n LEFT JOIN roots r ON r.trace_id = n.trace_id AND r.span_id = n.span_id
+"""

@@ -132,6 +132,7 @@ SQL_CASES = [
     (spans.token_usage_daily, spans.TOKEN_USAGE_DAILY_SQL),
     (spans.service_error_rate_hourly, spans.SERVICE_ERROR_RATE_HOURLY_SQL),
     (spans.late_spans, spans.LATE_SPANS_SQL),
+    (spans.trace_depth, spans.TRACE_DEPTH_SQL),
 ]
 
 
