@@ -281,3 +281,18 @@ roots AS (SELECT trace_id, span_id, depth, node FROM walk WHERE parent IS NULL)
 SELECT n.trace_id, n.span_id, n.parent_span_id, CAST(r.depth AS INTEGER) AS depth, r.node AS root_span_id
 FROM nodes n LEFT JOIN roots r ON r.trace_id = n.trace_id AND r.span_id = n.span_id
 """
+
+TRACE_SUMMARY_SQL = f"""
+WITH {SPANS_CTE},
+roots AS (SELECT trace_id, arg_min_null(name, span_id) AS root_name, arg_min_null(service, span_id) AS root_service
+          FROM kept WHERE parent_span_id IS NULL GROUP BY trace_id)
+SELECT k.trace_id, count(*) AS spans, count(DISTINCT service) AS services,
+       any_value(r.root_name) AS root_name, any_value(r.root_service) AS root_service,
+       min(start_time) AS start_time, max(end_time) AS end_time,
+       (epoch_us(max(end_time)) - epoch_us(min(start_time))) / 1000.0 AS duration_ms,
+       count(*) FILTER (WHERE status_code = 'ERROR') AS errors,
+       CAST(sum(coalesce(input_tokens, 0)) AS BIGINT) AS input_tokens,
+       CAST(sum(coalesce(output_tokens, 0)) AS BIGINT) AS output_tokens
+FROM kept k LEFT JOIN roots r ON r.trace_id = k.trace_id
+GROUP BY k.trace_id
+"""

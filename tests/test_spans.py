@@ -133,6 +133,7 @@ SQL_CASES = [
     (spans.service_error_rate_hourly, spans.SERVICE_ERROR_RATE_HOURLY_SQL),
     (spans.late_spans, spans.LATE_SPANS_SQL),
     (spans.trace_depth, spans.TRACE_DEPTH_SQL),
+    (spans.trace_summary, spans.TRACE_SUMMARY_SQL),
 ]
 
 
