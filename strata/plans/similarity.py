@@ -150,3 +150,18 @@ def paper_neighbors(spark: SparkSession, lake_dir: str, dim: int = 64, k: int =
                                                V.unit("c").alias("v")).checkpoint()
     nn = tiled_topk(unit, unit, k)
     return nn.select(F.col("qid").alias("paper_id"), F.col("rank").cast("int"), F.col("nid").alias("neighbor"), "score")
+
+
+# Every pair of current papers with Jaccard >= 0.8 over lower-cased 5-word shingles, by brute force.
+NEAR_DUPLICATE_PAPERS_SQL = f"""
+WITH {CURRENT_PAPERS_CTE},
+w AS (SELECT paper_id, list_transform(regexp_extract_all(coalesce(full_text, ''), '{WORDS_RE_SQL}'),
+                                      lambda x: lower(x)) AS w FROM current_papers),
+s AS (SELECT paper_id, list_distinct(list_transform(range(0, len(w) - 4),
+                                                    lambda i: array_to_string(w[i + 1:i + 5], ' '))) AS sh
+      FROM w WHERE len(w) >= 5),
+p AS (SELECT a.paper_id AS paper_a, b.paper_id AS paper_b, len(list_intersect(a.sh, b.sh)) AS i,
+             len(a.sh) AS na, len(b.sh) AS nb
+      FROM s a JOIN s b ON a.paper_id < b.paper_id)
+SELECT paper_a, paper_b, i / (na + nb - i) AS jaccard FROM p WHERE i / (na + nb - i) >= 0.8
+"""

@@ -45,6 +45,11 @@ def _pairs(lake):
     return sets, out
 
 
+@pytest.mark.parametrize("lake", LAKES)
+def test_near_duplicates_match_reference_sql(spark, lake):
+    assert_same(S.near_duplicate_papers(spark, lake_dir(lake)), S.NEAR_DUPLICATE_PAPERS_SQL, lake_dir(lake))
+
+
 @pytest.mark.parametrize("lake", LAKES)
 def test_near_duplicates_and_clusters(spark, lake):
     sets, pairs = _pairs(lake_dir(lake))
