@@ -101,7 +101,7 @@ def _regress(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400) ->
         error = weight * (1 / (1 + np.exp(np.clip(thresholds - (x @ w)[:, None], -50, 50))) - above)
         to_threshold = -error.sum(axis=0)
         later = np.cumsum(to_threshold[::-1])[::-1]
-        gradient = np.concatenate([x.T @ error.sum(axis=1) + 1e-5 * w, later[:1], later[1:] * gap])
+        gradient = np.concatenate([x.T @ error.sum(axis=1) + 5e-4 * w, later[:1], later[1:] * gap])
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         params = params - 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
     w, gap = params[: x.shape[1]], np.exp(params[x.shape[1] + 1 :])
