@@ -42,17 +42,18 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     others = [c for c in docs.columns if c not in added]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others if c != text]).alias("_row"),
                        F.col(key).alias("_id"), F.col(text).alias("_text"))
-    content = normalised(F.col("_text"))
-    rows = rows.withColumn("_hash", F.xxhash64(content))
+    # Normalising is the dearest step, so one column serves all that is made of it.
+    rows = rows.withColumn("_content", normalised(F.col("_text")))
+    rows = rows.withColumns({"_hash": F.xxhash64("_content"), "_head": F.substring("_content", 1, 32)})
     no_total = F.lit(None).cast("bigint")
     frequent = _frequent(rows)
     settled = None
     if frequent:
         is_frequent = F.col("_hash").isin(frequent)
-        totals = (rows.filter(is_frequent).groupBy(content.alias("_content"))
+        totals = (rows.filter(is_frequent).groupBy("_content")
                   .agg(F.min("_id").alias("_least"), F.count(F.lit(1)).alias("_total"))
                   .select(F.sha2("_content", 256).alias("_sha"), "_least", "_total"))
-        rows = rows.withColumn("_sha", F.when(is_frequent, F.sha2(content, 256))).join(F.broadcast(totals), "_sha", "left")
+        rows = rows.withColumn("_sha", F.when(is_frequent, F.sha2("_content", 256))).join(F.broadcast(totals), "_sha", "left")
         later = F.col("_least").isNotNull() & ~F.col("_id").eqNullSafe(F.col("_least"))
         settled = rows.filter(later).select("_row", "_text", F.col("_least").alias("keep_id"), F.col("_total").alias("group_size"),
                                             F.lit(False).alias("kept"), F.col("_sha").alias("text_sha256"))
@@ -60,8 +61,7 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     else:
         rows = rows.withColumns({"_least": no_total, "_total": no_total})
     # The splitters are a short head and a hash, so that sampling them sends no whole text to the driver.
-    ordered = (rows.withColumn("_head", F.substring(content, 1, 32))
-               .repartitionByRange("_head", "_hash").withColumn("_content", content))
+    ordered = rows.drop("_content").repartitionByRange("_head", "_hash").withColumn("_content", normalised(F.col("_text")))
     group = Window.partitionBy("_head", "_hash", "_content").orderBy(F.col("_id").asc_nulls_last())
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     grouped = ordered.select(
