@@ -31,7 +31,7 @@ def version_of(entry_id: Column | str) -> Column:
     """The digits of a trailing 'v<digits>' version as int, null if none."""
     tail = F.substring_index(strip_ws(entry_id), "/abs/", -1)
     v = F.regexp_extract(tail, r"v([0-9]+)$", 1)
-    return F.when(v != "", v.cast("int"))
+    return F.when(v != "", v.try_cast("int"))
 
 
 def pdf_url(paper_id: Column | str) -> Column:

@@ -133,6 +133,10 @@ def embed_requests(
         out["attempts"] = attempts
         return out
 
+    def embed_all(encoder: Encoder, g: pd.DataFrame) -> pd.DataFrame:
+        # Several texts may share a chunk index, so a group can exceed one request.
+        return pd.concat([embed_group(encoder, g.iloc[k : k + batch_size]) for k in range(0, len(g), batch_size)])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = make_encoder()
         carry = None
@@ -145,9 +149,9 @@ def embed_requests(
             tail = (pdf["paper_id"] == last[0]) & (pdf["_req"] == last[1])
             carry, ready = pdf[tail], pdf[~tail]
             if not ready.empty:
-                yield pd.concat([embed_group(encoder, g) for _, g in ready.groupby(["paper_id", "_req"], sort=False)])
+                yield pd.concat([embed_all(encoder, g) for _, g in ready.groupby(["paper_id", "_req"], sort=False)])
         if carry is not None and not carry.empty:
-            yield pd.concat([embed_group(encoder, g) for _, g in carry.groupby(["paper_id", "_req"], sort=False)])
+            yield pd.concat([embed_all(encoder, g) for _, g in carry.groupby(["paper_id", "_req"], sort=False)])
 
     key_schema = ", ".join(f"{k} {chunks.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_schema}, embedding array<double>, error string, attempts int"

@@ -311,13 +311,14 @@ def approx_distinct_papers_daily(spark: SparkSession, lake_dir: str, lg_k: int =
     The estimate is a DataSketches HLL sketch with 2^lg_k buckets (about
     0.8% relative error at lg_k 14).  Small sets stay in the sketch's
     coupon-list modes, which count exactly, so a day with few papers gets its
-    exact count.  Sketches merge across partitions and days, so the shuffle
+    exact count; the sketch skips empty strings, hence the letter before each id.
+    Sketches merge across partitions and days, so the shuffle
     carries one bounded sketch per day and partition, never paper ids.
     """
     a = _audit(spark, lake_dir).filter(F.col("timestamp").isNotNull())
     return a.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("paper_id", lg_k)).cast("bigint").alias("papers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("p"), "paper_id"), lg_k)).cast("bigint").alias("papers"),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.audit import ingested, ingested_on
+from strata.plans.audit import failed, ingested, ingested_on
 from strata.plans.sql_common import STRIP_RE_SQL
 from strata.sources import documents
 from strata.sources.lake import Lake
@@ -136,17 +136,20 @@ FROM raw_documents GROUP BY 1 HAVING count(*) >= 2
 
 
 def unaudited_objects(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Landed documents that no successful audit row points to."""
-    lake = Lake(spark, lake_dir)
-    pointed = lake.table("audit_events").filter(ingested()).select("storage_path").distinct()
+    """Landed documents that no successful audit row points to, with the failures logged for their paper."""
+    audit = Lake(spark, lake_dir).table("audit_events")
+    pointed = audit.filter(ingested()).select("storage_path").distinct()
+    failures = audit.filter(failed()).groupBy("paper_id").agg(F.count(F.lit(1)).alias("failed_events"))
     raw = _raw(spark, lake_dir).select(
         "storage_path", "paper_id", "ingestion_date", "modified", F.length("content").cast("bigint").alias("content_length")
     )
-    return raw.join(pointed, "storage_path", "left_anti")
+    left = raw.join(pointed, "storage_path", "left_anti").join(failures, "paper_id", "left").fillna(0, ["failed_events"])
+    return left.select("storage_path", "paper_id", "ingestion_date", "modified", "content_length", "failed_events")
 
 
 UNAUDITED_OBJECTS_SQL = """
-SELECT storage_path, paper_id, ingestion_date, modified, CAST(octet_length(content) AS BIGINT) AS content_length
+SELECT storage_path, paper_id, ingestion_date, modified, CAST(octet_length(content) AS BIGINT) AS content_length,
+       (SELECT count(*) FROM audit_events f WHERE f.paper_id = r.paper_id AND f.status LIKE 'FAILED%') AS failed_events
 FROM raw_documents r
 WHERE NOT EXISTS (SELECT 1 FROM audit_events a WHERE a.status = 'INGESTED' AND a.storage_path = r.storage_path)
 """
@@ -156,24 +159,21 @@ def work_lookup(spark: SparkSession, lake_dir: str, run_date: str = "2026-04-08"
     """One day's work items matched to their landed documents.
 
     One row per distinct (paper_id, storage_path) work item of ``run_date``:
-    how many audit rows name it, whether its object exists and its size.
+    whether its object exists, and that object's size and day.
     """
     lake = Lake(spark, lake_dir)
-    items = ingested_on(lake.table("audit_events"), run_date).groupBy("paper_id", "storage_path").agg(
-        F.count(F.lit(1)).alias("items")
-    )
-    objects = _raw(spark, lake_dir).select("storage_path", F.length("content").cast("bigint").alias("content_length"))
+    items = ingested_on(lake.table("audit_events"), run_date).select("paper_id", "storage_path").distinct()
+    objects = _raw(spark, lake_dir).select("storage_path", F.length("content").cast("bigint").alias("content_length"),
+                                           "ingestion_date", F.lit(True).alias("_found"))
     return items.join(objects, "storage_path", "left").select(
-        "paper_id", "storage_path", "items",
-        F.col("content_length").isNotNull().alias("found"), "content_length",
+        "paper_id", "storage_path", F.col("_found").isNotNull().alias("found"), "content_length", "ingestion_date",
     )
 
 
 WORK_LOOKUP_SQL = """
-WITH w AS (SELECT paper_id, storage_path, count(*) AS items FROM audit_events
-           WHERE status = 'INGESTED' AND contains(storage_path, 'ingestion_date=2026-04-08')
-           GROUP BY paper_id, storage_path)
-SELECT w.paper_id, w.storage_path, w.items, r.storage_path IS NOT NULL AS found,
-       CAST(octet_length(r.content) AS BIGINT) AS content_length
+WITH w AS (SELECT DISTINCT paper_id, storage_path FROM audit_events
+           WHERE status = 'INGESTED' AND contains(storage_path, 'ingestion_date=2026-04-08'))
+SELECT w.paper_id, w.storage_path, r.storage_path IS NOT NULL AS found,
+       CAST(octet_length(r.content) AS BIGINT) AS content_length, r.ingestion_date
 FROM w LEFT JOIN raw_documents r ON r.storage_path = w.storage_path
 """

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.audit import failed, ingested, is_failed, is_ingested
+from strata.plans.audit import failed, ingested
 from strata.plans.discovery import capped_entries
 from strata.sources.lake import Lake
 
@@ -27,17 +27,17 @@ def stage_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Rows and distinct papers per lake stage."""
     lake = Lake(spark, lake_dir)
     audit = lake.table("audit_events")
-    audit_stage = F.when(is_ingested(), F.lit("ingested")).when(is_failed(), F.lit("failed"))
     parts = [
         lake.table("feed_responses").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit("responses").alias("stage"), "rows", F.lit(None).cast("bigint").alias("papers")
         ),
-        audit.select(audit_stage.alias("stage"), "paper_id").filter(F.col("stage").isNotNull())
-        .groupBy("stage").agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("paper_id").alias("papers")),
     ]
-    for stage, name in [("landed", "raw_documents"), ("extracted", "papers"), ("embedded", "chunks")]:
+    # A stage without rows still has its row, so each is counted as a whole.
+    stages = {"ingested": audit.filter(ingested()), "failed": audit.filter(failed()), "landed": lake.table("raw_documents"),
+              "extracted": lake.table("papers"), "embedded": lake.table("chunks")}
+    for stage, table in stages.items():
         parts.append(
-            lake.table(name).agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("paper_id").alias("papers"))
+            table.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("paper_id").alias("papers"))
             .select(F.lit(stage).alias("stage"), "rows", "papers")
         )
     return _union([p.select("stage", "rows", "papers") for p in parts])
@@ -83,7 +83,9 @@ def daily_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def lineage_status(spark: SparkSession, lake_dir: str) -> DataFrame:
     """For every paper seen anywhere, which stages it reached and the last one."""
-    ev = _stage_events(spark, lake_dir).filter(F.col("paper_id").isNotNull())
+    # An audit row of any other status tells of a paper too, if of no stage.
+    named = Lake(spark, lake_dir).table("audit_events").select("paper_id", F.lit("named").alias("stage"))
+    ev = _stage_events(spark, lake_dir).select("paper_id", "stage").unionByName(named).filter(F.col("paper_id").isNotNull())
     flags = ev.groupBy("paper_id").agg(
         *[F.max(F.col("stage") == s).alias(s) for s in STAGES[:2] + ["failed"] + STAGES[2:]]
     )

@@ -100,16 +100,22 @@ def document_length_quantiles(spark: SparkSession, lake_dir: str, accuracy: int
     )
 
 
-def unprocessed_papers(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Current papers with no chunk in the chunk table yet: the embedding work list."""
-    lake = Lake(spark, lake_dir)
-    done = lake.table("chunks").select("paper_id").distinct()
+def _pending_papers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Whole rows of current papers with no chunk in the chunk table yet."""
+    done = Lake(spark, lake_dir).table("chunks").select("paper_id").distinct()
     return current_papers(spark, lake_dir).join(done, "paper_id", "left_anti")
 
 
+def unprocessed_papers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The embedding work list: current papers without any chunk, and their lengths in characters."""
+    size = F.coalesce(F.length("full_text"), F.lit(0)).cast("bigint")
+    return _pending_papers(spark, lake_dir).select("paper_id", "title", "processed_timestamp", size.alias("n_chars"))
+
+
 UNPROCESSED_PAPERS_SQL = f"""
 WITH {CURRENT_PAPERS_CTE}
-SELECT * FROM current_papers WHERE paper_id NOT IN (SELECT paper_id FROM chunks WHERE paper_id IS NOT NULL)
+SELECT paper_id, title, processed_timestamp, CAST(coalesce(length(full_text), 0) AS BIGINT) AS n_chars
+FROM current_papers WHERE paper_id NOT IN (SELECT paper_id FROM chunks WHERE paper_id IS NOT NULL)
 """
 
 
@@ -120,7 +126,7 @@ def gold_backlog_daily(spark: SparkSession, lake_dir: str, batch_size: int = chu
     chunks they will yield and the encoder requests (at most ``batch_size``
     chunks of one paper each) the embedding job will send for them.
     """
-    pending = chunking.with_words(unprocessed_papers(spark, lake_dir)).select(
+    pending = chunking.with_words(_pending_papers(spark, lake_dir)).select(
         F.to_date("processed_timestamp").alias("day"), F.size("_words").alias("n_words"))
     n_chunks = chunking.chunk_count(F.col("n_words"))
     return pending.groupBy("day").agg(

@@ -63,14 +63,15 @@ SELECT paper_id, CAST(rank AS INTEGER) AS rank, term, tf, df, score FROM r WHERE
 
 
 def vocabulary_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Corpus vocabulary of the current papers: documents and occurrences per term."""
+    """Corpus vocabulary of the current papers: documents, occurrences and smallest paper id per term."""
     tf = paper_terms(_current(spark, lake_dir))
-    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("documents"), F.sum("tf").cast("bigint").alias("occurrences"))
+    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("documents"), F.sum("tf").cast("bigint").alias("occurrences"),
+                                   F.min("paper_id").alias("first_paper"))
 
 
 VOCABULARY_STATS_SQL = f"""
 WITH {_TERMS_CTE}
-SELECT term, count(*) AS documents, CAST(sum(tf) AS BIGINT) AS occurrences FROM tf GROUP BY term
+SELECT term, count(*) AS documents, CAST(sum(tf) AS BIGINT) AS occurrences, min(paper_id) AS first_paper FROM tf GROUP BY term
 """
 
 

@@ -144,26 +144,25 @@ def trace_depth(spark: SparkSession, lake_dir: str) -> DataFrame:
 def trace_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
     """One row per trace: spans, services, root operation, time span, errors, tokens.
 
-    The root operation is the name of the span without a parent (the
-    smallest span_id when a trace has several roots).
+    The root operation is the name of the span without a parent (the earliest,
+    then the smallest span_id, when a trace has several).
     """
     s = spans(spark, lake_dir)
-    root = F.min(F.when(F.col("parent_span_id").isNull(), F.struct("span_id", "name", "service")))
+    root = F.min(F.when(F.col("parent_span_id").isNull(), F.struct("start_time", "span_id", "name")))
     g = s.groupBy("trace_id").agg(
         F.count(F.lit(1)).alias("spans"),
         F.countDistinct("service").alias("services"),
         root.alias("_root"),
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
+        F.min("start_time").alias("start"),
+        F.max("end_time").alias("end"),
         F.count(F.when(F.col("status_code") == "ERROR", F.lit(1))).alias("errors"),
         F.sum(F.coalesce("input_tokens", F.lit(0))).cast("bigint").alias("input_tokens"),
         F.sum(F.coalesce("output_tokens", F.lit(0))).cast("bigint").alias("output_tokens"),
     )
     return g.select(
         "trace_id", "spans", "services",
-        F.col("_root.name").alias("root_name"), F.col("_root.service").alias("root_service"),
-        "start_time", "end_time",
-        ((F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(1000.0)).alias("duration_ms"),
+        F.col("_root.name").alias("root_name"), "start", "end",
+        ((F.unix_micros("end") - F.unix_micros("start")) / F.lit(1000.0)).alias("duration_ms"),
         "errors", "input_tokens", "output_tokens",
     )
 
@@ -284,11 +283,11 @@ FROM nodes n LEFT JOIN roots r ON r.trace_id = n.trace_id AND r.span_id = n.span
 
 TRACE_SUMMARY_SQL = f"""
 WITH {SPANS_CTE},
-roots AS (SELECT trace_id, arg_min_null(name, span_id) AS root_name, arg_min_null(service, span_id) AS root_service
+roots AS (SELECT trace_id, arg_min_null(name, (start_time, span_id)) AS root_name
           FROM kept WHERE parent_span_id IS NULL GROUP BY trace_id)
 SELECT k.trace_id, count(*) AS spans, count(DISTINCT service) AS services,
-       any_value(r.root_name) AS root_name, any_value(r.root_service) AS root_service,
-       min(start_time) AS start_time, max(end_time) AS end_time,
+       any_value(r.root_name) AS root_name,
+       min(start_time) AS "start", max(end_time) AS "end",
        (epoch_us(max(end_time)) - epoch_us(min(start_time))) / 1000.0 AS duration_ms,
        count(*) FILTER (WHERE status_code = 'ERROR') AS errors,
        CAST(sum(coalesce(input_tokens, 0)) AS BIGINT) AS input_tokens,
