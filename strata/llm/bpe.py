@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import ship_package, work_dir
+from strata.llm.workers import prepare_workers
+from strata.session import work_dir
 
 #: Most words that the broadcast table holds, and the most characters in one.
-TABLE_WORDS, WORD_CHARS = 1 << 18, 48
+TABLE_WORDS, WORD_CHARS = 1 << 16, 48
 #: Characters that a task splits into words at a time.
 _STRETCH = 1 << 20
 _SPACE = r" \t\n\r"
@@ -100,7 +101,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "id
     is replaced.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast((word_table(docs, text, vocabulary), vocabulary))
 
     @F.arrow_udf("binary")

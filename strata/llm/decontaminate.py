@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.words import hash_words, texts_of
-from strata.session import ship_package
+from strata.llm.workers import prepare_workers
 
 #: Edits allowed for each word of an item, so that a match is similar to 0.8 or more.
 EDIT_SHARE = 0.2
@@ -184,7 +184,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     empty texts have no leaks; a benchmark without usable items gives empty
     arrays.  An input column named ``leaks`` is replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = benchmark.select(F.col(item_id).cast("bigint").alias("id"), F.col(item_text).alias("text"))
     passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
     found = []

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import ship_package
+from strata.llm.workers import prepare_workers
 
 #: Phrases that alone name a licence, and their labels.
 NOTICES = {
@@ -168,7 +168,7 @@ def licenses(text: Column) -> Column:
 
 def license_notices(spark: SparkSession, lake: str) -> DataFrame:
     """Licence notices of every document, with labels joined by commas."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = spark.read.parquet(f"{lake}/documents.parquet")
     found = docs.select("doc_id", licenses(F.col("text")).alias("found")).select("doc_id", "found.*")
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.words import hash_words, texts_of
-from strata.session import ship_package
+from strata.llm.workers import prepare_workers
 
 #: Labelled texts that a model is fitted on, buckets of hashed words, and length of the features' vectors.
 MOST_TEXTS, BUCKETS, RANK = 2000, 1 << 14, 6
@@ -133,7 +133,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 def quality_scores(spark: SparkSession, lake: str) -> DataFrame:
     """Quality score of every document, and whether its label was held out."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = spark.read.parquet(f"{lake}/documents.parquet").select("doc_id", "text")
     model = fit_on_labels(docs, spark.read.parquet(f"{lake}/labels.parquet"))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality(F.col("text"), model).alias("score"))

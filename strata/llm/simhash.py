@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from strata.operators.graph import connected_components
-from strata.session import ship_package, work_dir
+from strata.llm.workers import prepare_workers
+from strata.session import work_dir
 
 SEED = 42
 #: Shingles hashed at a time, so that a very long text needs no more memory than that.
@@ -140,7 +141,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, text: st
     get the component of their fingerprint, which is null if nothing else has it.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     work_dir(spark)
     prints = docs.select(F.col(key).alias("_id"), fingerprint(F.col(text), shingle).alias("print")).checkpoint()
     distinct = prints.groupBy("print").agg(F.min("_id").alias("id"))

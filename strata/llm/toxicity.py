@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.words import hash_words, texts_of
-from strata.session import ship_package
+from strata.llm.workers import prepare_workers
 
 #: Labelled texts that a model is fitted on, for each of the two labels.
 MOST_TOXIC, MOST_CLEAN = 2000, 3000
@@ -165,7 +165,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> SeverityModel:
 
 def with_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
     """``docs`` with ``severity`` and ``toxic`` (severity of 0.5 or more); input columns of these names are replaced."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.withColumn("severity", severity(F.col(text), model)).withColumn("toxic", F.col("severity") >= 0.5)
 
 
