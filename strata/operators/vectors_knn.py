@@ -5,11 +5,10 @@
   block) tile is scored in one task with a NumPy matrix product, and only the
   k best per query leave the tile.  Memory per task is two blocks; the cost is
   O(n_queries * n_data).
-* ``ivf_topk`` is approximate: vectors are assigned to inverted lists by a
-  spherical k-means quantizer; a query scores only the members of its
-  ``nprobe`` nearest lists (lists larger than a block are split, so a hot list
-  spreads over tasks).  ``nprobe`` is raised until the recall measured on a
-  sample of queries, against the exact answer, reaches a target.
+* ``ivf_topk`` is approximate, by cluster pruning (Chierichetti et al.,
+  "Finding Near Neighbors Through Cluster Pruning", PODS 2007): about sqrt(n)
+  vectors drawn at random lead a list each, every vector joins its nearest
+  leader's list, and a query scores only the members of its nearest lists.
 * ``spherical_kmeans`` runs Lloyd iterations to a fixed point; the centroids
   (k x dim numbers) are the only state that visits the driver.
 
@@ -23,11 +22,15 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import ship_package
 
+#: Decimals of a cosine that count; equal vectors may differ in the last bits of their products.
+DECIMALS = 12
 
 
 def _topk_rows(q_ids, q, d_ids, d, k: int, exclude_self: bool) -> pd.DataFrame:
@@ -36,24 +39,23 @@ def _topk_rows(q_ids, q, d_ids, d, k: int, exclude_self: bool) -> pd.DataFrame:
         # Object columns, so Arrow converts an empty result to the declared id type.
         return pd.DataFrame({"qid": pd.Series([], dtype=object), "nid": pd.Series([], dtype=object),
                              "score": pd.Series([], dtype=float)})
-    s = q @ d.T
-    d_ids = np.asarray(d_ids, dtype=object)
-    q_ids = np.asarray(q_ids, dtype=object)
+    s = np.round(q @ d.T, DECIMALS)
     if exclude_self:
-        same = q_ids[:, None] == d_ids[None, :]
-        s = np.where(same, -np.inf, s)
-    kk = min(k, s.shape[1])
-    # Ties at the cut are resolved by data id: take a wider slice, then sort exactly.
-    wide = min(s.shape[1], kk * 2 + 8)
-    part = np.argpartition(-s, wide - 1, axis=1)[:, :wide] if wide < s.shape[1] else np.tile(np.arange(s.shape[1]), (s.shape[0], 1))
-    out_q, out_n, out_s = [], [], []
-    for i in range(s.shape[0]):
-        cand = sorted(((-s[i, j], str(d_ids[j]), j) for j in part[i] if np.isfinite(s[i, j])))[:kk]
-        for neg, _, j in cand:
-            out_q.append(q_ids[i])
-            out_n.append(d_ids[j])
-            out_s.append(-neg)
-    return pd.DataFrame({"qid": out_q, "nid": out_n, "score": out_s})
+        place = {x: j for j, x in enumerate(d_ids)}
+        for i, x in enumerate(q_ids):
+            if x in place:
+                s[i, place[x]] = -np.inf
+    k = min(k, s.shape[1])
+    by_id = np.empty(len(d_ids), dtype=np.int64)
+    by_id[sorted(range(len(d_ids)), key=lambda j: str(d_ids[j]))] = np.arange(len(d_ids))
+    # Everything that ties with the k-th best stays until ids have ordered it.
+    worst = np.partition(s, -k, axis=1)[:, -k]
+    row, col = np.nonzero((s >= worst[:, None]) & np.isfinite(s))
+    order = np.lexsort((by_id[col], -s[row, col], row))
+    row, col = row[order], col[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    row, col = row[best], col[best]
+    return pd.DataFrame({"qid": [q_ids[i] for i in row], "nid": [d_ids[j] for j in col], "score": s[row, col]})
 
 
 def _stack(series) -> np.ndarray:
@@ -102,16 +104,15 @@ def _assign(v: np.ndarray, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a, s[np.arange(len(a)), a]
 
 
-def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, max_iter: int = 300,
-                     tol: float = 0.0) -> tuple[DataFrame, np.ndarray]:
+def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, rounds: int = 1000) -> tuple[DataFrame, np.ndarray]:
     """Spherical k-means on unit vectors ``v`` (one dim) to a fixed point.
 
     Returns (rows id, cluster, similarity; centroids).  Each vector goes to
     the centroid with the highest cosine (ties: the smaller cluster); each
     centroid is the unit-length mean of its members; an emptied cluster is
-    re-seeded with the vector least similar to its own centroid.  Every
-    iteration is one pass in which each task returns only per-cluster sums
-    and counts (k x dim numbers), merged on the driver.
+    re-seeded with the vector least similar to its own centroid.  Sums are
+    added up per cluster in Spark, so k rows a round reach the driver.
+    Centroids that still move after ``rounds`` rounds are an error.
     """
     ship_package(vecs.sparkSession)
     vecs = vecs.select("id", "v").persist()
@@ -120,42 +121,39 @@ def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, max_iter: int = 30
         raise ValueError(f"need at least {k} vectors, got {len(init)}")
     cents = np.array([r.v for r in init], dtype=float)
 
-    def sums(c: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    def moved(c: np.ndarray) -> tuple[np.ndarray, bool]:
+        """The next centroids, and whether every cluster had members."""
+
         def run(batches):
-            acc, cnt, worst = np.zeros_like(c), np.zeros(len(c)), None
             for pdf in batches:
                 v = _stack(pdf["v"])
                 a, sim = _assign(v, c)
-                np.add.at(acc, a, v)
-                cnt += np.bincount(a, minlength=len(c))
-                i = int(np.argmin(sim))
-                if worst is None or sim[i] < worst[0]:
-                    worst = (float(sim[i]), v[i].tolist())
-            yield pd.DataFrame({"cluster": np.arange(len(c)), "n": cnt.astype("int64"),
-                                "s": list(acc.tolist()), "worst_sim": [worst[0] if worst else 2.0] * len(c),
-                                "worst_v": [worst[1] if worst else [0.0] * c.shape[1]] * len(c)})
-
-        rows = vecs.mapInPandas(run, "cluster int, n bigint, s array<double>, worst_sim double, "
-                                     "worst_v array<double>").collect()
-        acc, cnt = np.zeros_like(c), np.zeros(len(c))
-        worst = []
+                for j in np.unique(a):
+                    mine = np.flatnonzero(a == j)
+                    far = mine[np.argmin(sim[mine])]
+                    yield pd.DataFrame({"cluster": [int(j)], "s": [v[mine].sum(axis=0).tolist()],
+                                        "sim": [float(sim[far])], "far": [v[far].tolist()]})
+
+        sums = vecs.mapInPandas(run, "cluster int, s array<double>, sim double, far array<double>")
+        rows = sums.groupBy("cluster").agg(vector_to_array(Summarizer.sum(array_to_vector("s"))).alias("s"),
+                                           F.min(F.struct("sim", "far")).alias("w")).collect()
+        acc = np.zeros_like(c)
         for r in rows:
-            acc[r.cluster] += np.asarray(r.s)
-            cnt[r.cluster] += r.n
-            if r.cluster == 0:
-                worst.append((r.worst_sim, r.worst_v))
-        return acc, cnt, sorted(worst)
-
-    for _ in range(max_iter):
-        acc, cnt, worst = sums(cents)
-        empty = np.where(cnt == 0)[0]
-        for c, (_, v) in zip(empty, worst):
-            acc[c] = np.asarray(v)
-        new = acc / np.linalg.norm(acc, axis=1)[:, None]
-        if len(empty) == 0 and np.max(np.abs(new - cents)) <= tol:
-            cents = new
-            break
+            acc[r.cluster] = r.s
+        empty = sorted(set(range(k)) - {r.cluster for r in rows})
+        for j, w in zip(empty, sorted((r.w.sim, r.w.far) for r in rows), strict=False):
+            acc[j] = w[1]
+        return acc / np.maximum(np.linalg.norm(acc, axis=1), 1e-300)[:, None], not empty
+
+    for _ in range(rounds):
+        new, full = moved(cents)
+        # The order of additions may change the last bits of a sum.
+        settled = full and np.max(np.abs(new - cents)) <= 10.0**-DECIMALS
         cents = new
+        if settled:
+            break
+    else:
+        raise RuntimeError(f"centroids still move after {rounds} rounds")
     final = cents
 
     def label(batches):
@@ -168,84 +166,66 @@ def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, max_iter: int = 30
 
 
 def ivf_topk(vecs: DataFrame, k: int = 10, target_recall: float = 0.95, sample: int = 256, block: int = 2048,
-             seed: int = 17, exact_below: int = 50_000, max_lists: int = 4096,
-             train_per_list: int = 64) -> DataFrame:
+             seed: int = 17) -> DataFrame:
     """Approximate k nearest neighbours of every vector, within the same ``dim``.
 
-    Returns (qid, nid, score, rank).  The quantizer has min(sqrt(n),
-    ``max_lists``) lists and is trained on a sample of about
-    ``train_per_list`` vectors per list, so its size and training cost are
-    bounded whatever n is.  ``nprobe`` is chosen per dim so that the recall on
-    ``sample`` random queries, against the exact answer, reaches
-    ``target_recall``.  A dim with fewer than ``exact_below`` vectors is
-    answered exactly on tiles, which is cheaper than building an index.
+    Returns (qid, nid, score, rank); no vectors give no rows.  Each dim has
+    about sqrt(n) lists, so lists and their members both grow with the table.
+    The leaders are the only vectors that visit the driver (16 MB for a
+    billion vectors of 64 numbers).  How many lists a query reads follows from
+    the exact neighbours of ``sample`` random queries: enough to hold
+    ``target_recall`` of them.  A list longer than ``block`` is cut into tiles.
     """
-    out = None
-    for dim in [r.dim for r in vecs.select("dim").distinct().collect()]:
-        part = _ivf_one_dim(vecs.filter(F.col("dim") == dim), k, target_recall, sample, block, seed, exact_below,
-                            max_lists, train_per_list)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _ivf_one_dim(vecs: DataFrame, k: int, target: float, sample: int, block: int, seed: int,
-                 exact_below: int, max_lists: int, train_per_list: int) -> DataFrame:
     spark = vecs.sparkSession
-    n = vecs.count()
-    lists = min(max_lists, max(1, int(round(math.sqrt(n)))))
-    if n < exact_below or lists < 2:
-        return tiled_topk(vecs, vecs, k, block)
-    train = vecs.sample(fraction=min(1.0, lists * train_per_list / n), seed=seed)
-    _, cents = spherical_kmeans(train, lists, seed=seed, max_iter=20, tol=1e-9)
-    cb = spark.sparkContext.broadcast(cents)  # lists x dim numbers, bounded by max_lists
+    ship_package(spark)
+    vecs = vecs.select("id", "dim", "v")
     id_type = vecs.schema["id"].dataType.simpleString()
+    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40))
+    drawn = vecs.withColumn("draw", draw)
+    sizes = drawn.groupBy("dim").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("least"))
+    chosen = (F.col("draw") < F.lit(float(1 << 40)) / F.sqrt("n")) | (F.col("draw") == F.col("least"))
+    leaders: dict[int, list] = {}
+    for r in drawn.join(sizes, "dim").filter(chosen).select("dim", "v").collect():
+        leaders.setdefault(r.dim, []).append(r.v)
+    first, table = 0, {}
+    for dim, rows in leaders.items():
+        table[dim] = (first, np.array(rows, dtype=float))
+        first += len(rows)
+    shared = spark.sparkContext.broadcast(table)
+
+    def with_lists(df: DataFrame, probes: int) -> DataFrame:
+        """``df`` with the numbers of each vector's nearest lists."""
 
-    def nearest_lists(nprobe: int):
         def run(batches):
-            c = cb.value
             for pdf in batches:
-                s = _stack(pdf["v"]) @ c.T
-                top = np.argsort(-s, axis=1, kind="stable")[:, :nprobe]
-                yield pd.DataFrame({"id": pdf["id"], "dim": pdf["dim"], "v": pdf["v"],
-                                    "lists": [row.astype("int32").tolist() for row in top]})
-        return run
+                lists = [[]] * len(pdf)
+                for dim, at in pdf.groupby("dim").indices.items():
+                    start, lead = shared.value[dim]
+                    near = np.argsort(-(_stack(pdf["v"].iloc[at]) @ lead.T), axis=1, kind="stable")[:, :probes] + start
+                    for i, row in zip(at, near.tolist(), strict=True):
+                        lists[i] = row
+                yield pdf.assign(lists=lists)
 
-    def with_lists(df: DataFrame, nprobe: int) -> DataFrame:
-        return df.select("id", "dim", "v").mapInPandas(
-            nearest_lists(nprobe), f"id {id_type}, dim int, v array<double>, lists array<int>")
+        return df.mapInPandas(run, f"id {id_type}, dim int, v array<double>, lists array<int>")
 
     data = with_lists(vecs, 1).select("id", "dim", "v", F.col("lists")[0].alias("list")).checkpoint()
-    # Lists larger than a block are split into sub-blocks so a hot list spreads over tasks.
-    sizes = data.groupBy("list").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > block).collect()
-    subs = {r.list: math.ceil(r.n / block) for r in sizes}
-    n_sub = F.coalesce(F.create_map(*[x for c, m in subs.items() for x in (F.lit(c), F.lit(m))])[F.col("list")]
-                       if subs else F.lit(None).cast("int"), F.lit(1))
-    data = data.select("id", "dim", "v", "list", F.pmod(F.xxhash64("id"), n_sub).alias("sub"))
-
-    def search(q: DataFrame, nprobe: int) -> DataFrame:
-        p = with_lists(q, nprobe).select("id", "dim", "v", F.explode("lists").alias("list"))
-        p = p.select("id", "dim", "v", "list", F.explode(F.sequence(F.lit(0), n_sub - 1)).alias("sub"))
-        p = p.select(*[F.col(c).alias(c) for c in ["id", "dim", "v", "list", "sub"]])
-        return _best(_score_tiles(p, data, ["dim", "list", "sub"], k, True, id_type), k)
-
-    # Calibrate nprobe on a sample of queries against the exact answer.
-    qs = vecs.orderBy(F.xxhash64("id", F.lit(seed + 1))).limit(sample).select(
-        F.col("id").alias("id"), F.col("dim").alias("dim"), F.col("v").alias("v")).checkpoint()
-    exact = tiled_topk(qs, vecs.select("id", "dim", "v"), k, block).select("qid", "score").collect()
-    truth: dict = {}
-    for r in exact:
-        truth.setdefault(r.qid, []).append(r.score)
-    nprobe = 1
-    while nprobe < lists:
-        mine: dict = {}
-        for r in search(qs, nprobe).select("qid", "score").collect():
-            mine.setdefault(r.qid, []).append(r.score)
-        hits = total = 0
-        for qid, scores in truth.items():
-            cut = min(scores) - 1e-12
-            hits += min(len(scores), sum(1 for s in mine.get(qid, []) if s >= cut))
-            total += len(scores)
-        if total == 0 or hits / total >= target:
-            break
-        nprobe = min(lists, nprobe * 2)
-    return search(vecs.select(F.col("id").alias("id"), F.col("dim").alias("dim"), F.col("v").alias("v")), nprobe)
+    parts = data.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("parts"))
+
+    # The list of each true neighbour, by its place among the query's nearest lists.
+    queries = data.orderBy(F.xxhash64("id", F.lit(seed + 1))).limit(sample).select("id", "dim", "v").checkpoint()
+    vectors = {r.id: (r.dim, r.v) for r in queries.collect()}
+    true = tiled_topk(queries, data, k, block).select("qid", F.col("nid").alias("id")).join(data.select("id", "list"), "id")
+    places = []
+    for r in true.collect():
+        start, lead = table[vectors[r.qid][0]]
+        near = lead @ np.array(vectors[r.qid][1])
+        places.append(int((near > near[r.list - start]).sum()))
+    probes = sorted(places)[math.ceil(target_recall * len(places)) - 1] + 1 if places else 1
+
+    asked = with_lists(data.select("id", "dim", "v"), probes).select("id", "dim", "v", F.explode("lists").alias("list"))
+
+    def tiles(df: DataFrame, own: str, other: str) -> DataFrame:
+        split = df.join(parts, "list").withColumn(own, F.pmod(F.xxhash64("id"), F.col("parts")))
+        return split.withColumn(other, F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select("id", "v", "list", own, other)
+
+    return _best(_score_tiles(tiles(asked, "qb", "db"), tiles(data, "db", "qb"), ["list", "qb", "db"], k, True, id_type), k)

@@ -152,6 +152,6 @@ def test_ivf_index_path_recall(spark, block):
     from pyspark.sql import functions as F
     vecs = S.stored_unit_vectors(spark, lake_dir("sf0.01")).select("id", "dim", "v")
     # Small blocks force the index path and the splitting of large lists.
-    nn = ivf_topk(vecs, k=10, exact_below=50, block=block, sample=64)
+    nn = ivf_topk(vecs, k=10, block=block, sample=64)
     rows = nn.select(*S._split_id("qid", ""), F.col("rank"), *S._split_id("nid", "nb_"), "score").collect()
     assert _check_ann(rows, _stored(lake_dir("sf0.01"))) >= 0.9
