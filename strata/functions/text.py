@@ -54,9 +54,18 @@ def squeeze_ws(c: Column | str) -> Column:
     return F.regexp_replace(strip_ws(c), F.lit(WS_RUN_RE), F.lit(" "))
 
 
+def simple_lower(c: Column | str) -> Column:
+    """Lower case, each character by itself.
+
+    ``lower`` alone looks at a capital sigma's neighbours and turns a dotted
+    capital I into two characters.
+    """
+    return F.lower(F.translate(_col(c), "\u03a3\u0130", "\u03c3i"))
+
+
 def normalize_keyword(c: Column | str) -> Column:
     """Search keyword key: squeezed whitespace and lower case."""
-    return F.lower(squeeze_ws(c))
+    return simple_lower(squeeze_ws(c))
 
 
 def abstract_of(text: Column | str, limit: int = 200) -> Column:

@@ -45,7 +45,7 @@ def tree_depth(nodes: DataFrame, group: list[str], node: str, parent: str) -> Da
         F.when(is_root, F.col(node)).alias("root"),
     ).checkpoint()
     longest = state.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    for i in range(int(math.log2(max(longest, 1))) + 3):
+    for _ in range(int(math.log2(max(longest, 1))) + 3):
         pending = state.filter(F.col("_anc").isNotNull())
         if pending.isEmpty():
             break
@@ -67,10 +67,8 @@ def tree_depth(nodes: DataFrame, group: list[str], node: str, parent: str) -> Da
             F.when(a_done, F.col("_a_root")).alias("root"),
         )
         nxt = state.filter(F.col("_anc").isNull()).unionByName(moved)
-        # Cache between rounds; cut the lineage with a reliable checkpoint every third round.
-        nxt = nxt.checkpoint() if i % 3 == 2 else nxt.persist()
-        state.unpersist()
-        state = nxt
+        # Each round reads the state three times, so it is written once; a lost executor repeats one round only.
+        state = nxt.checkpoint()
     return state.select(*keys, parent, "depth", "root")
 
 

@@ -16,13 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import words
+from strata.functions.text import simple_lower, words
 
 SHINGLE = 5
 
 
 def lower_words(text: Column | str) -> Column:
-    return F.transform(words(text), lambda w: F.lower(w))
+    return words(simple_lower(text))
 
 
 def terms(text: Column | str) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from strata.functions.spans import with_span
 from strata.operators.graph import tree_depth
 from strata.operators.retry import with_retries
-from strata.sources.lake import Lake
+from strata.session import run_dir
+from strata.sources.lake import Lake, append
 
 SPAN_FIELDS = ["trace_id", "span_id", "parent_span_id", "name", "service", "status_code", "model",
                "start_time", "end_time", "duration_ms", "input_tokens", "output_tokens"]
@@ -74,9 +75,11 @@ def quarantined_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def span_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Messages whose first-delivery payload cannot become a span, with the reason."""
-    return quarantined_messages(parsed_messages(_messages(spark, lake_dir)))
+def span_quarantine(spark: SparkSession, lake_dir: str, target_path: str | None = None) -> DataFrame:
+    """Messages whose first-delivery payload cannot become a span, with the reason, written to a side table."""
+    path = target_path or run_dir(spark, "span-quarantine")
+    append(quarantined_messages(parsed_messages(_messages(spark, lake_dir))), path)
+    return spark.read.parquet(path)
 
 
 def redelivery_stats(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.session import ship_package, use_utc
+from strata.session import accept_repeated_keys, ship_package, use_utc
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -113,14 +113,15 @@ class Lake:
 
     def __post_init__(self) -> None:
         use_utc(self.spark)
+        accept_repeated_keys(self.spark)
         ship_package(self.spark)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.{self.fmt}"
 
     def table(self, name: str) -> DataFrame:
-        """Scan the current snapshot of a table."""
-        return self.spark.read.format(self.fmt).load(self.path(name))
+        """Scan the current snapshot of a table, replaced or not."""
+        return self.spark.read.format(self.fmt).load(current_path(self.spark, self.path(name), self.fmt))
 
     def table_or_empty(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Tolerant scan: a table that does not exist yet reads as empty.
@@ -167,7 +168,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Append sink; creates the table on first write."""
+    """Append sink; creates the table on first write, and adds to the newest version of a replaced one."""
+    path = current_path(df.sparkSession, path, fmt)
     w = df.write.mode("append").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -214,6 +216,11 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None if best is None else f"{path.rstrip('/')}/{best}"
 
 
+def current_path(spark: SparkSession, path: str, fmt: str = "parquet") -> str:
+    """The folder that holds a table's current rows: its newest version, or the table itself if it was never replaced."""
+    return path if fmt in TRANSACTIONAL_FORMATS else current_version(spark, path) or path
+
+
 def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the current rows of a table written by ``replace_table``."""
     if fmt in TRANSACTIONAL_FORMATS:
