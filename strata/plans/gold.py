@@ -66,6 +66,7 @@ def embed_new_papers(
     target_dir: str,
     make_encoder: Callable[[], Encoder] = Md5Encoder,
     run_ts: str = DEFAULT_RUN_TS,
+    dim: int | None = None,
 ) -> DataFrame:
     """Append chunks of papers absent from every ``existing_chunks`` table to the
     chunk table of the lake at ``target_dir``; rejects go to ``chunk_rejects``.
@@ -79,7 +80,7 @@ def embed_new_papers(
         done = done.unionByName(c.select("paper_id"))
     done = done.distinct()
     work = latest_papers(papers).join(done, "paper_id", "left_anti")
-    rows, rejects = embed_papers(work, make_encoder, run_ts, run_dir(spark, "gold-staging"))
+    rows, rejects = embed_papers(work, make_encoder, run_ts, run_dir(spark, "gold-staging"), dim=dim)
     append(rows, target.path("chunks"))
     append(rejects.withColumn("run_ts", F.lit(run_ts).cast("timestamp")), target.path("chunk_rejects"))
     # Both are derived from the staged outcome, so reading them again calls no encoder.
@@ -104,20 +105,17 @@ def gold_embed_job(spark: SparkSession, lake_dir: str, run_ts: str = DEFAULT_RUN
 
 
 def embed_chunks_model(spark: SparkSession, lake_dir: str, make_encoder: Callable[[], Encoder] | None = None,
-                       dim: int = 64, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Embed every pending chunk with a real embedding model, 32 chunks per request.
+                       dim: int = 64, run_ts: str = DEFAULT_RUN_TS, target_dir: str | None = None) -> DataFrame:
+    """Embed every pending chunk with a real embedding model, 32 chunks per request, and append whole papers.
 
     Pending chunks are those of current papers without any chunk yet.  The
     model defaults to a weight-free hashing model of ``dim`` dimensions; pass
     ``make_encoder`` to use another one.  Replies of the wrong length or
-    dimension reject the paper.
+    dimension reject the paper, which gives a row in ``chunk_rejects``.
     """
     lake = Lake(spark, lake_dir)
-    done = lake.table("chunks").select("paper_id").distinct()
-    work = latest_papers(lake.table("papers")).join(done, "paper_id", "left_anti")
-    encoder = make_encoder or (lambda: HashingEncoder(dim))
-    rows, _ = embed_papers(work, encoder, run_ts, run_dir(spark, "model-staging"), dim=dim)
-    return rows
+    return embed_new_papers(spark, lake.table("papers"), [lake.table_or_empty("chunks")],
+                            target_dir or run_dir(spark, "model"), make_encoder or (lambda: HashingEncoder(dim)), run_ts, dim)
 
 
 def rebuild_rows(spark: SparkSession, papers: DataFrame, run_ts: str,

@@ -44,7 +44,7 @@ def tfidf_top_terms(spark: SparkSession, lake_dir: str, k: int = 10) -> DataFram
                       F.col("df").cast("bigint"), "score")
 
 
-_TERMS_CTE = f"""{CURRENT_PAPERS_CTE},
+TERMS_CTE = f"""{CURRENT_PAPERS_CTE},
 terms AS (
   SELECT paper_id, unnest(list_filter(list_transform(regexp_extract_all(coalesce(full_text, ''), '{WORDS_RE_SQL}'),
            lambda w: regexp_replace(lower(w), '^[^\\pL\\pN]+|[^\\pL\\pN]+$', '', 'g')), lambda w: w <> '')) AS term
@@ -53,7 +53,7 @@ tf AS (SELECT paper_id, term, count(*) AS tf FROM terms GROUP BY paper_id, term)
 """
 
 TFIDF_TOP_TERMS_SQL = f"""
-WITH {_TERMS_CTE},
+WITH {TERMS_CTE},
 df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
 n AS (SELECT count(DISTINCT paper_id) AS n FROM tf),
 s AS (SELECT paper_id, term, tf, df, tf * ln(n / df) AS score FROM tf JOIN df USING (term), n),
@@ -70,7 +70,7 @@ def vocabulary_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 VOCABULARY_STATS_SQL = f"""
-WITH {_TERMS_CTE}
+WITH {TERMS_CTE}
 SELECT term, count(*) AS documents, CAST(sum(tf) AS BIGINT) AS occurrences, min(paper_id) AS first_paper FROM tf GROUP BY term
 """
 
