@@ -3,7 +3,7 @@
 import datetime as dt
 import zlib
 
-from strata.plans import pdf_papers, watchlist
+from strata.plans import bronze, pdf_papers, silver, watchlist
 from strata.sources.pdf import pdf_pages
 
 
@@ -98,3 +98,20 @@ def test_watchlist_through_a_transport(spark, tmp_path):
     got = {r.norm_keyword: (r.attempts, r.found, r.papers, len(r.landed)) for r in out.collect()}
     assert got.pop("down") == (4, False, [], 0)
     assert got == {k: (1, True, ["p1", "p2"], 1) for k in ("two words", "none", "late")}
+
+
+def test_bronze_through_a_transport_and_silver_with_an_extractor(spark, tmp_path):
+    write_lake(spark, tmp_path)
+    target = f"{tmp_path}/out"
+    audit = bronze.bronze_ingest_job(spark, str(tmp_path), target_dir=target, make_transport=FakeService).collect()
+    assert {(r.paper_id, r.status[:8]) for r in audit} == {(p, "INGESTED" if p == "p1" else "FAILED: ") for p in ("p1", "p2", "p3", "p9")}
+    assert [bytes(r.content) for r in spark.read.parquet(f"{target}/raw_documents.parquet").collect()] == [b"bytes"]
+
+    def backwards():
+        return lambda blob: [blob.decode()[::-1], "", " end "]
+
+    rows = silver.silver_extract_job(spark, target, "2026-01-01", target_dir=target, make_extractor=backwards).collect()
+    assert [(r.paper_id, r.full_text) for r in rows] == [("p1", "setyb\n end")]
+    broken = silver.silver_extract_job(spark, target, "2026-01-01", target_dir=f"{tmp_path}/b", make_extractor=lambda: lambda b: 1 / 0)
+    assert [r.paper_id for r in spark.read.parquet(f"{tmp_path}/b/extract_rejects.parquet").collect()] == ["p1"]
+    assert broken.count() == 0
