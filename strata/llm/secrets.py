@@ -14,17 +14,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.spans import matches
+from strata.llm.spans import CONTEXT, matches
 from strata.session import work_dir
 
 _CHARACTER = "[A-Za-z0-9+/_=.@:-]"
 #: Runs of 12 characters or more with a digit among them.
 _CANDIDATE = rf"(?<!{_CHARACTER})(?=[A-Za-z+/_=.@:-]*+[0-9]){_CHARACTER}{{12,}}+"
-#: Words that announce a credential.
-_CREDENTIAL = r"(?i)(?:password|passwd|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth)[\x22'\s:=]*$"
+#: Words that announce a credential, alone or by an assignment.
+_NAMES = "(?i:password|passwd|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth)"
+_CREDENTIAL = rf"{_NAMES}[\x22'\s:=]*$"
+_ASSIGNED = rf"{_NAMES}[\x22'\s]*[:=][\x22'\s:=]*$"
+#: An announced value: what the quotes hold, or else all up to a space, a quote, closing punctuation or the next name=value.
+_NEXT_NAME = rf"{_NAMES}[\x22'\s]{{0,4}}[:=]"
+_QUOTED = "|".join(rf"(?<=[\s:=]{q})(?:(?!{_NEXT_NAME})[^{q}\r\n])++(?={q})" for q in (r"\x22", "'"))
+_UNQUOTED = rf"(?:(?!{_NEXT_NAME}|[&;,?][\w.-]{{1,40}}[:=]|[.,;)\]}}>]{{1,8}}+(?:[\s\x22']|\z))[^\s\x22'])++"
+_ANNOUNCED = rf"(?<=[\x22'\s:=])(?![\x22'\s:=])(?<={_NAMES}[\x22'\s:=]{{1,20}})(?:{_QUOTED}|{_UNQUOTED})"
 #: Key formats that their issuers give to nothing else, and forms that are no credentials.
 _ISSUED = r"^(?:AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_live_[A-Za-z0-9]{16,}$|^AIza[A-Za-z0-9_-]{35}$"
-_HARMLESS = r"@|^https?:|^[0-9.:/+-]+$|^(?:[A-Za-z]+[-_.]){2,}"
+_HARMLESS = r"@[A-Za-z0-9-]+\.|^https?:|^[0-9.:/+-]+$|^(?:[A-Za-z]+[-_.]){2,}"
 _SAMPLES = r"(?i)(?:test|example|sample|fixture|mock|doc)"
 #: Labelled findings that a forest is fitted on, and words in the dictionary.
 MOST_FINDINGS, DICTIONARY = 20_000, 2_000
@@ -32,19 +39,36 @@ _FEATURES = ("length", "changes", "coverage", "sample_path", "announced", "digit
 
 
 def dictionary(docs: DataFrame, text: str = "text") -> list[str]:
-    """The most frequent words of three letters or more of a corpus."""
+    """The most frequent words of three letters or more of a corpus; one seen only once may be a secret itself."""
     words = docs.select(F.explode(F.split(F.lower(F.col(text)), "[^a-z]+")).alias("word")).filter(F.length("word").between(3, 20))
-    return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()]
+    return [r["word"] for r in words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()]
+
+
+def _candidates(text: Column) -> Column:
+    """Long runs with a digit and all announced values, each place once: start, end, value and context."""
+    def place(start: Column, end: Column) -> Column:
+        return F.shiftleft(start.cast("bigint"), 32) + end
+
+    # In name=value, the name is a neighbour of the value.
+    runs = F.transform(matches(text, _CANDIDATE, "[0-9]"), lambda m: place(
+        m["start"] + F.length(F.regexp_extract(m["value"], r"^([A-Za-z_.-]+[=:]+)(?=[^=:]{8})", 1)), m["end"]))
+    announced = F.transform(matches(text, _ANNOUNCED, _NAMES), lambda m: place(m["start"], m["end"]))
+
+    def described(at: Column) -> Column:
+        start, end = F.shiftright(at, 32).cast("int"), at.bitwiseAND(F.lit(2**32 - 1)).cast("int")
+        return F.struct(
+            start.alias("start"), end.alias("end"), F.substring(text, start + 1, end - start).alias("value"),
+            F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT))).alias("before"),
+            F.substring(text, end + 1, F.lit(CONTEXT)).alias("after"))
+
+    return F.transform(F.array_union(runs, announced), described)
 
 
 def findings(docs: DataFrame, words: list[str], text: str = "text", key: str = "doc_id", path: str = "source") -> DataFrame:
     """Every candidate: id, start, end, value and its features.  Null texts have none; a null path is an ordinary one."""
     content = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
-                        F.explode(matches(content, _CANDIDATE, "[0-9]")).alias("m")).select("doc_id", "path", "m.*")
-    # In name=value, the name is a neighbour of the value.
-    name = F.regexp_extract("value", r"^([A-Za-z_.-]+[=:]+)(?=[^=:]{8})", 1)
-    found = found.withColumns({"start": F.col("start") + F.length(name), "before": F.concat("before", name), "value": F.substring("value", F.length(name) + 1, F.length("value"))})
+                        F.explode(_candidates(content)).alias("m")).select("doc_id", "path", "m.*")
     parts = F.split(F.lower("value"), "[^a-z]+")
     known = F.filter(parts, lambda w: F.array_contains(F.lit(words), w)) if words else F.array().cast("array<string>")
     size = F.greatest(F.length("value"), F.lit(1))
@@ -53,17 +77,20 @@ def findings(docs: DataFrame, words: list[str], text: str = "text", key: str = "
         "changes": F.regexp_count("value", F.lit("(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])")) / size,
         "coverage": F.length(F.array_join(known, "")) / size,
         "sample_path": F.col("path").rlike(_SAMPLES).cast("double"),
-        "announced": F.col("before").rlike(_CREDENTIAL).cast("double"),
+        # Prose has words such as "token" too, so an assignment tells more.
+        "announced": F.when(F.col("before").rlike(_ASSIGNED), 1.0).when(F.col("before").rlike(_CREDENTIAL), 0.5).otherwise(0.0),
         "digit_share": F.regexp_count("value", F.lit("[0-9]")) / size,
         "variety": F.size(F.array_distinct(F.split("value", ""))) / size,
     })
 
 
 def self_labelled(found: DataFrame) -> DataFrame:
-    """Findings that leave no doubt, with ``is_secret``: issued keys and announced random values, or addresses, numbers and names."""
-    random = (F.col("announced") == 1) & (F.col("coverage") < 0.3) & (F.col("digit_share") > 0.15)
-    value = F.col("value")
-    label = F.when(value.rlike(_HARMLESS) | (F.col("coverage") > 0.6), False).when(value.rlike(_ISSUED) | random, True)
+    """Findings that leave no doubt, with ``is_secret``: issued keys, announced random values and assigned literals, or addresses, numbers, names and prose."""
+    value, announced = F.col("value"), F.col("announced")
+    literal = (announced == 1) & F.col("before").rlike(r"[\x22']$")
+    given = (announced > 0) & (F.col("coverage") < 0.3) & (F.col("length") >= 6) & ((F.col("digit_share") > 0.15) | literal)
+    prose = (announced == 0.5) & value.rlike("^[A-Za-z]?[a-z]*$")
+    label = F.when(value.rlike(_HARMLESS) | (F.col("coverage") > 0.6) | prose, False).when(value.rlike(_ISSUED) | given, True)
     return found.withColumn("is_secret", label).filter("is_secret IS NOT NULL")
 
 

@@ -55,6 +55,24 @@ def test_secrets_are_told_from_numbers_and_addresses(spark):
     assert secrets.scan_secrets(docs.limit(0)).count() == 0
 
 
+def test_announced_values_of_any_form_are_judged(spark):
+    # Made-up credentials: without a digit, short, punctuated, of several words, and beside each other.
+    said = {
+        'password = "CorrectHorseBattery"': ["CorrectHorseBattery"], "password: Tr0ub4dor&3.": ["Tr0ub4dor&3"], "pwd=x7!": ["x7!"],
+        "{'secret': 'four plain words here'}": ["four plain words here"], "go?token=Qz&auth=Rk9&page=2": ["Qz", "Rk9"],
+        "token password: P@ssw0rd!": ["P@ssw0rd!"], "a secret garden": ["garden"], "api_key=0f9e8d7c6b5a4f3e": ["0f9e8d7c6b5a4f3e"],
+    }
+    keys = [f"password={k:08x}9f3b7a61" for k in range(10**9, 10**9 + 40 * 7919, 7919)]
+    plain = [f"write to person{k}.some@mail.example.org, a secret place, or see 10.20.30.{k}" for k in range(40)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate([*said, *keys, *plain])], "doc_id long, text string, source string")
+    found = secrets.scan_secrets(docs).filter(F.col("doc_id") < len(said)).orderBy("start").collect()
+    for i, (text, values) in enumerate(said.items()):
+        got = [r for r in found if r.doc_id == i]
+        assert [r.value for r in got] == values
+        assert all(text[r.start : r.end] == r.value for r in got)
+    assert {0, 1, 5, 7} <= {r.doc_id for r in found if r.secret} and not any(r.secret for r in found if r.doc_id == 6)
+
+
 def test_notices_and_expressions(spark):
     texts = [None, "", "MIT License. The mit-license; CC BY-NC", "GNU General\nPublic License", "xmit license", "é mit license",
              "SPDX-License-Identifier: (MIT OR GPL-3.0-only) AND BSD-3-Clause\nx"]
