@@ -98,16 +98,18 @@ def scan_secrets(docs: DataFrame, reviewed: DataFrame | None = None, text: str =
     """Every candidate (doc_id, start, end, value, features) with ``probability`` and ``secret`` (0.5 or more).
 
     ``reviewed`` has the columns that ``findings`` returns and ``is_secret``.  A
-    forest needs findings of both kinds; with one kind only, no candidate can be
-    told apart and all keep the probability 1.
+    forest needs findings of both kinds; with one kind only, all candidates get
+    that kind's verdict, and without any they all count as secrets.
     """
     found = findings(docs, dictionary(docs, text), text, key, path)
     labelled = reviewed if reviewed is not None else self_labelled(found)
     # The same value in many copies is one finding.
     chosen = labelled.dropDuplicates(["value"]).orderBy(F.xxhash64("value"), "value").limit(MOST_FINDINGS)
     rows = chosen.select(*_FEATURES, F.col("is_secret").cast("double").alias("label")).checkpoint()
-    if rows.select("label").distinct().count() < 2:
-        return found.withColumns({"probability": F.lit(1.0), "secret": F.lit(True)})
+    kinds = [r["label"] for r in rows.select("label").distinct().collect()]
+    if len(kinds) < 2:
+        verdict = kinds[0] if kinds else 1.0
+        return found.withColumns({"probability": F.lit(verdict), "secret": F.lit(verdict == 1)})
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=1).fit(assembler.transform(rows))
     scored = forest.transform(assembler.transform(found))

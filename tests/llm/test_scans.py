@@ -73,6 +73,15 @@ def test_announced_values_of_any_form_are_judged(spark):
     assert {0, 1, 5, 7} <= {r.doc_id for r in found if r.secret} and not any(r.secret for r in found if r.doc_id == 6)
 
 
+def test_findings_of_one_kind_share_its_verdict(spark):
+    # Made-up addresses and credentials.
+    clean = ["see https://example.org/page/12345", "person1.some@mail.example.org", "10.20.30.40:8080/1"]
+    leaked = ["password=4f3e2d1c9f3b7a61", "password=5a4b3c2d9f3b7a61"]
+    for texts, verdict in ((clean, False), (leaked, True)):
+        docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+        assert [(r.secret, r.probability) for r in secrets.scan_secrets(docs).collect()] == [(verdict, float(verdict))] * len(texts)
+
+
 def test_notices_and_expressions(spark):
     texts = [None, "", "MIT License. The mit-license; CC BY-NC", "GNU General\nPublic License", "xmit license", "é mit license",
              "SPDX-License-Identifier: (MIT OR GPL-3.0-only) AND BSD-3-Clause\nx"]
