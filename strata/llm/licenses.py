@@ -48,7 +48,11 @@ FREEDOM = {
     "gpl": 0.4, "agpl": 0.3, "cc-by-nd": 0.2, "cc-by-nc": 0.1, "reserved": 0.0,
 }
 _BINDING = {"or": 1, "and": 2, "with": 3}
-_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
+#: What follows a tag, up to the end of the line or the next tag.
+_EXPRESSION = re.compile(r"spdx-license-identifier:((?:(?!spdx-license-identifier:)[^\r\n])*)", re.IGNORECASE)
+_TOKEN = re.compile(r"\s*([()]|\w(?:[\w.:+-]*[\w+])?)")
+#: Identifiers have a digit or a capital inside, unlike most words of prose.
+_IDENTIFIER = re.compile("[0-9]|.[A-Z]")
 _FOLD = bytes(c | 0x20 if 0x41 <= c <= 0x5A else c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 
 
@@ -109,6 +113,37 @@ def evaluate(expression: str) -> Licensing | None:
     return output[0] if len(output) == 1 and not operand_next else None
 
 
+def evaluate_beginning(text: str) -> Licensing | None:
+    """``evaluate`` of the longest expression that a text begins with; brackets left open are closed.
+
+    Prose may go on with "and" or "or", so where more words follow, these in
+    small letters only join what looks like a licence.
+    """
+    text = text.lstrip(" \t*/#-<>\"'`")
+    tokens: list[str] = []
+    at = depth = 0
+    certain = None
+    while found := _TOKEN.match(text, at):
+        token = found[1]
+        word = token.lower()
+        operand_next = not tokens or tokens[-1] == "(" or tokens[-1].lower() in _BINDING
+        if (word in _BINDING or word == ")") == operand_next or (word == ")" and not depth):
+            break
+        joined = tokens and tokens[-1].lower() in _BINDING and not tokens[-1].isupper()
+        if certain is None and joined and word != "(" and license_label(token) not in FREEDOM and not _IDENTIFIER.search(token):
+            certain = len(tokens)
+        depth += (word == "(") - (word == ")")
+        tokens.append(token)
+        at = found.end()
+        if token not in "()" and text[at : at + 1].strip(" \t()"):
+            break  # punctuation ends the expression
+    if certain is not None and _TOKEN.match(text, at):
+        tokens = tokens[:certain]
+    while tokens and (tokens[-1] == "(" or tokens[-1].lower() in _BINDING):
+        tokens.pop()
+    return evaluate(" ".join(tokens) + ")" * (tokens.count("(") - tokens.count(")")))
+
+
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase, label in (NOTICES | MORE_NOTICES | {TAG: TAG}).items():
@@ -132,7 +167,7 @@ def scan(text: bytes, automaton: ahocorasick.Automaton) -> dict:
             starts.append(before - spaces)
             base.add(label)
         if label == TAG:
-            parsed = [evaluate(e.strip(" */#-<>")) for e in _EXPRESSION.findall(text.decode("utf-8", "replace"))]
+            parsed = [evaluate_beginning(e) for e in _EXPRESSION.findall(text.decode("utf-8", "replace"))]
             labels.update(*(p.labels for p in parsed if p))
             freedom += [p.freedom for p in parsed if p]
         else:

@@ -96,6 +96,19 @@ def test_notices_and_expressions(spark):
     assert all(licenses.evaluate(x) is None for x in ("", "MIT OR", "(MIT", "MIT)", "OR MIT", "MIT GPL", "()"))
 
 
+def test_expressions_end_where_other_text_begins():
+    tag = "SPDX-License-Identifier:"
+    expected = {
+        f"/* {tag} MIT */ int main() {{": (["mit"], 1.0), f"{tag} MIT.": (["mit"], 1.0), f"<!--{tag} MIT-->": (["mit"], 1.0),
+        f"# {tag} GPL-2.0-only OR MIT import os (and more)": (["gpl", "mit"], 1.0), f'"{tag} GPL-2.0+", "x"': (["gpl"], 0.4),
+        f"{tag} MIT and other words follow": (["mit"], 1.0), f"{tag} mit and gpl-2.0 follow": (["gpl", "mit"], 0.4),
+        f"{tag} mit or zlib": (["mit", "zlib"], 1.0), f"({tag} (MIT OR Apache-2.0)) x": (["apache", "mit"], 1.0),
+        f"{tag} (MIT OR GPL-3.0-only": (["gpl", "mit"], 1.0), f"{tag} MIT x {tag} MPL-2.0 y": (["mit", "mpl"], 0.6), f"{tag} */ x": (["x"], 0.0), f"{tag} OR": ([], 0.0),
+    }
+    automaton = licenses._automaton()
+    assert {t: (r["labels"], r["score"]) for t in expected for r in [licenses.scan(t.encode(), automaton)]} == expected
+
+
 def test_turns_survive_formatting(spark):
     # Made-up turns full of markup.
     said = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>user\nhi", r"<\|im_end|> <\\s> \n", "<<SYS>>", "", None, "<"]
