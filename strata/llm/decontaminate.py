@@ -34,9 +34,13 @@ _FILTER_BITS = 20
 
 
 class _Windows(NamedTuple):
-    """Hashes of the item parts of one window length, sorted, with the item and the part's offset in it."""
+    """Hashes of the item parts of one window length, sorted, with the item and the part's offset in it.
+
+    ``least_known`` is how many words a window shares with its item at least, if all edits allowed fall into it.
+    """
 
     size: int
+    least_known: int
     keys: np.ndarray
     item: np.ndarray
     offset: np.ndarray
@@ -97,7 +101,8 @@ def index_items(ids: list[int], texts: list[str | None]) -> ItemIndex | None:
         keys = embed(np.concatenate(rows), np.arange(len(rows)) * 2 * size, size)
         item, offset = (np.tile(x, len(keys)) for x in np.array(found).T)
         order = np.argsort(keys.ravel(), kind="stable")
-        windows.append(_Windows(size, keys.ravel()[order], item[order], offset[order], _filter(keys.ravel())))
+        least_known = size - int(EDIT_SHARE * max(len(items[n][1]) for n, _ in found))
+        windows.append(_Windows(size, least_known, keys.ravel()[order], item[order], offset[order], _filter(keys.ravel())))
     return ItemIndex([i for i, _ in items], [w for _, w in items], _filter(np.concatenate([w for _, w in items])), windows)
 
 
@@ -133,10 +138,10 @@ def find_items(index: ItemIndex, words: np.ndarray) -> list[tuple[int, int, int,
     known = np.concatenate([[0], np.cumsum(index.known[words >> np.uint64(64 - _FILTER_BITS)])])
     padded = np.concatenate([words, np.zeros(2 * LONGEST, np.uint64)])
     places: set[tuple[int, int]] = set()
-    for size, keys, item, offset, maybe in index.windows:
+    for size, least_known, keys, item, offset, maybe in index.windows:
         # A window without enough words of the items can't match any within the edits allowed.
         stop = np.minimum(np.arange(len(words)) + size, len(words))
-        starts = np.flatnonzero(known[stop] - known[:-1] >= size - int(EDIT_SHARE * size))
+        starts = np.flatnonzero(known[stop] - known[:-1] >= least_known)
         if not len(starts):
             continue
         hashes = embed(padded, starts, size)

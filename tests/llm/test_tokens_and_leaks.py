@@ -56,6 +56,22 @@ def test_planted_items_are_found(spark):
     assert decontaminate.with_leaks(docs, benchmark.limit(0)).filter(F.size("leaks") > 0).count() == 0
 
 
+def test_copies_with_all_edits_allowed_are_found():
+    rng = random.Random(7)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(rng.randint(15, 59))] for _ in range(300)]
+    index = decontaminate.index_items(list(range(len(items))), [" ".join(x) for x in items])
+    hits = 0
+    for k, item in enumerate(items):
+        copy = list(item)
+        for at in rng.sample(range(len(item)), len(item) // 5):
+            copy[at] = f"other{at}"
+        text = " ".join([*(f"before{i}" for i in range(30)), *copy, *(f"after{i}" for i in range(30))])
+        words = next(decontaminate.hash_words([text.encode()])).hashes
+        hits += any(n == k for n, *_ in decontaminate.find_items(index, words))
+    print("found", hits, "of", len(items))
+    assert hits >= 0.97 * len(items)
+
+
 def test_closest_place_is_the_edit_distance():
     text = np.array([9, 1, 2, 3, 4, 9, 9])
     assert decontaminate.closest_place(np.array([1, 2, 3, 4]), text) == (0, 5)
