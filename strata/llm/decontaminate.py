@@ -22,7 +22,7 @@ from strata.llm.workers import prepare_workers
 
 #: Edits allowed for each word of an item, so that a match is similar to 0.8 or more.
 EDIT_SHARE = 0.2
-#: Items with fewer words are no evidence of a leak, as ordinary text repeats them.
+#: Items with fewer words are only found without edits, as ordinary text often comes close to them.
 LEAST_WORDS = 8
 #: Longest window in words; longer items are looked for by several windows.
 LONGEST = 64
@@ -47,11 +47,20 @@ class _Windows(NamedTuple):
     maybe: np.ndarray
 
 
+class _Phrases(NamedTuple):
+    """Hashes of the short items of one length, sorted, with their items."""
+
+    size: int
+    keys: np.ndarray
+    item: np.ndarray
+
+
 class ItemIndex(NamedTuple):
     ids: list[int]
     words: list[np.ndarray]
     known: np.ndarray
     windows: list[_Windows]
+    phrases: list[_Phrases]
 
 
 def _filter(keys: np.ndarray) -> np.ndarray:
@@ -83,16 +92,30 @@ def embed(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return np.array(out)
 
 
+def hash_phrases(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on."""
+    count = max(0, len(words) - size + 1)
+    hashes = np.zeros(count, np.uint64)
+    for k in range(size):
+        hashes = (hashes ^ words[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
 def index_items(ids: list[int], texts: list[str | None]) -> ItemIndex | None:
-    """The items' words and window hashes; None if no item is long enough."""
+    """The items' words and window hashes; None if no item has words."""
     words: list[np.ndarray] = []
     for docs in hash_words(texts_of(pa.array(texts, pa.string()))):
         words += np.split(docs.hashes, np.cumsum(docs.counts)[:-1])
-    items = [(i, w) for i, w in zip(ids, words, strict=True) if len(w) >= LEAST_WORDS and i is not None]
+    items = [(i, w) for i, w in zip(ids, words, strict=True) if len(w) and i is not None]
     if not items:
         return None
     parts: dict[int, list[tuple[int, int]]] = {}
+    short: dict[int, list[int]] = {}
     for n, (_, w) in enumerate(items):
+        if len(w) < LEAST_WORDS:
+            short.setdefault(len(w), []).append(n)
+            continue
         size = min(LONGEST, 1 << len(w).bit_length() - 1)
         parts.setdefault(size, []).extend((n, o) for o in sorted({*range(0, len(w) - size, size), len(w) - size}))
     windows = []
@@ -103,7 +126,13 @@ def index_items(ids: list[int], texts: list[str | None]) -> ItemIndex | None:
         order = np.argsort(keys.ravel(), kind="stable")
         least_known = size - int(EDIT_SHARE * max(len(items[n][1]) for n, _ in found))
         windows.append(_Windows(size, least_known, keys.ravel()[order], item[order], offset[order], _filter(keys.ravel())))
-    return ItemIndex([i for i, _ in items], [w for _, w in items], _filter(np.concatenate([w for _, w in items])), windows)
+    phrases = []
+    for size, numbers in sorted(short.items()):
+        keys = np.concatenate([hash_phrases(items[n][1], size) for n in numbers])
+        order = np.argsort(keys, kind="stable")
+        phrases.append(_Phrases(size, keys[order], np.array(numbers)[order]))
+    known = _filter(np.concatenate([np.zeros(0, np.uint64), *(w for _, w in items if len(w) >= LEAST_WORDS)]))
+    return ItemIndex([i for i, _ in items], [w for _, w in items], known, windows, phrases)
 
 
 def closest_place(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -156,6 +185,11 @@ def find_items(index: ItemIndex, words: np.ndarray) -> list[tuple[int, int, int,
             continue  # inside the place found last
         if hit := _verify(index.words[n], words, start):
             found.append((n, *hit))
+    for size, keys, item in index.phrases:
+        hashes = hash_phrases(words, size)
+        lo, hi = np.searchsorted(keys, hashes), np.searchsorted(keys, hashes, side="right")
+        for at in np.flatnonzero(hi > lo).tolist():
+            found += [(n, at, at + size - 1, 0) for n in item[lo[at] : hi[at]].tolist()]
     return sorted(set(found))
 
 
@@ -185,7 +219,8 @@ def leaks(text: Column, index: ItemIndex) -> Column:
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``docs`` with a column ``leaks``: the benchmark items that each text holds, within the edits allowed.
 
-    Items shorter than LEAST_WORDS words or without an id are left out.  Null and
+    Items shorter than LEAST_WORDS words are found where they stand unchanged;
+    those without words or without an id are left out.  Null and
     empty texts have no leaks; a benchmark without usable items gives empty
     arrays.  An input column named ``leaks`` is replaced.
     """

@@ -72,6 +72,13 @@ def test_copies_with_all_edits_allowed_are_found():
     assert hits >= 0.97 * len(items)
 
 
+def test_short_items_are_found_unchanged(spark):
+    docs = spark.createDataFrame([(0, "So: who wrote Hamlet? Who wrote"), (1, "Hamlet, who wrote it"), (2, "yes"), (3, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Who wrote Hamlet?"), (8, "Yes."), (9, "yes"), (10, "...")], "item_id long, text string")
+    found = {r.doc_id: [tuple(x) for x in r.leaks] for r in decontaminate.with_leaks(docs, benchmark).collect()}
+    assert found == {0: [(7, 1, 3, 0)], 1: [], 2: [(8, 0, 0, 0), (9, 0, 0, 0)], 3: []}
+
+
 def test_closest_place_is_the_edit_distance():
     text = np.array([9, 1, 2, 3, 4, 9, 9])
     assert decontaminate.closest_place(np.array([1, 2, 3, 4]), text) == (0, 5)
