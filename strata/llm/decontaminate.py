@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.words import hash_words, texts_of
 from strata.llm.workers import prepare_workers
+from strata.session import run_dir
 
 #: Edits allowed for each word of an item, so that a match is similar to 0.8 or more.
 EDIT_SHARE = 0.2
@@ -31,6 +32,8 @@ WALKS, HASHES, PLACES = 4, 5, 4
 #: Items that go to the executors at once; a larger benchmark takes several passes.
 ITEMS_AT_ONCE = 20_000
 _FILTER_BITS = 20
+#: Stands for a word that no item has.
+_BETWEEN = np.uint64(0x5BD1E995A3C59AC3)
 
 
 class _Windows(NamedTuple):
@@ -199,17 +202,21 @@ _LEAK = "array<struct<item_id:bigint,first_word:int,last_word:int,edits:int>>"
 def leaks(text: Column, index: ItemIndex) -> Column:
     """Array column of the benchmark items in a text: item, first and last word (from 0) and word edits."""
 
+    # More words than any match may add stand between texts, so that none reaches from one into the next.
+    space = int(EDIT_SHARE * max(map(len, index.words))) + 1
+
     @F.arrow_udf(_LEAK)
     def found(texts: pa.Array) -> pa.Array:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for docs in hash_words(texts_of(texts)):
-            ends = np.cumsum(docs.counts)
-            # Texts follow each other in one run of words; a match may not reach into the next one.
-            for n, first, last, edits in find_items(index, docs.hashes):
-                doc = int(np.searchsorted(ends, first, side="right"))
-                if last < ends[doc]:
-                    begin = int(ends[doc] - docs.counts[doc])
-                    out[docs.first + doc].append({"item_id": index.ids[n], "first_word": first - begin, "last_word": last - begin, "edits": edits})
+            begins = np.cumsum(docs.counts + space) - docs.counts - space
+            words = np.full(int((docs.counts + space).sum()), _BETWEEN, np.uint64)
+            words[np.repeat(begins - np.cumsum(docs.counts) + docs.counts, docs.counts) + np.arange(len(docs.hashes))] = docs.hashes
+            for n, first, last, edits in find_items(index, words):
+                doc = int(np.searchsorted(begins, last, side="right")) - 1
+                begin = int(begins[doc])
+                if last < begin + docs.counts[doc]:
+                    out[docs.first + doc].append({"item_id": index.ids[n], "first_word": max(0, first - begin), "last_word": last - begin, "edits": edits})
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("edits", pa.int32())]))
         return pa.array(out, kind)
 
@@ -227,12 +234,16 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     prepare_workers(docs.sparkSession)
     items = benchmark.select(F.col(item_id).cast("bigint").alias("id"), F.col(item_text).alias("text"))
     passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    found = []
+    out = docs.withColumn("leaks", F.array().cast(_LEAK))
     for k in range(passes):
         rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).collect()
         if index := index_items([r["id"] for r in rows], [r["text"] for r in rows]):
-            found.append(leaks(F.col(text), index))
-    return docs.withColumn("leaks", F.concat(*found) if found else F.array().cast(_LEAK))
+            out = out.withColumn("leaks", F.concat("leaks", leaks(F.col(text), index)))
+        if k < passes - 1:  # so that tasks hold the items of one pass at a time
+            folder = run_dir(docs.sparkSession, "leaks")
+            out.write.parquet(folder)
+            out = docs.sparkSession.read.parquet(folder)
+    return out
 
 
 def benchmark_leaks(spark: SparkSession, lake: str) -> DataFrame:

@@ -161,18 +161,20 @@ def scan(text: bytes, automaton: ahocorasick.Automaton) -> dict:
     labels: set[str] = set()
     freedom: list[float] = []
     at = before = 0
+    tagged = False
     for end, (spaces, length, label, is_base) in automaton.iter(line):
         before, at = before + line.count(" ", at, end + 1), end + 1
         if is_base:
             starts.append(before - spaces)
             base.add(label)
-        if label == TAG:
-            parsed = [evaluate_beginning(e) for e in _EXPRESSION.findall(text.decode("utf-8", "replace"))]
-            labels.update(*(p.labels for p in parsed if p))
-            freedom += [p.freedom for p in parsed if p]
-        else:
+        tagged |= label == TAG
+        if label != TAG:
             labels.add(label)
             freedom.append(FREEDOM[label])
+    if tagged:
+        parsed = [evaluate_beginning(e) for e in _EXPRESSION.findall(text.decode("utf-8", "replace"))]
+        labels.update(*(p.labels for p in parsed if p))
+        freedom += [p.freedom for p in parsed if p]
     return {
         "n_words": len(words), "n_base": len(starts), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
         "base_labels": sorted(base), "labels": sorted(labels), "score": min(freedom, default=0.0),

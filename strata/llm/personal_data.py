@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.spans import matches
+from strata.llm.spans import apart, matches
 
 #: Kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -160,11 +160,10 @@ def with_personal_data(docs: DataFrame, weights: list[float] | None, text: str =
         score = F.lit(weights[-1])
         for weight, sign in zip(weights, signs(c), strict=False):
             score = score + F.lit(weight) * sign
-        apart = ~F.exists("known", lambda k: (k["start"] < c["match"]["end"]) & (k["end"] > c["match"]["start"]))
-        return apart & (score >= 0)
+        return score >= 0
 
-    likely = F.transform(F.filter(candidates(content), personal), lambda c: F.struct(c["kind"], c["match"]["start"], c["match"]["end"]))
-    return out.withColumn("likely", likely.cast(_SPAN))
+    likely = F.transform(F.filter(candidates(content), personal), lambda c: F.struct(c["kind"].alias("kind"), c["match"]["start"].alias("start"), c["match"]["end"].alias("end")))
+    return out.withColumn("likely", apart(likely, F.col("known")).cast(_SPAN))
 
 
 def personal_data_spans(spark: SparkSession, lake: str) -> DataFrame:

@@ -44,7 +44,7 @@ class Features(NamedTuple):
 
 def _statistics(text: bytes, words: int, distinct: int) -> list[float]:
     size = max(1, len(text))
-    shares = [1 - len(text.translate(None, kind)) / size for kind in _KINDS]
+    shares = [(len(text) - len(text.translate(None, kind))) / size for kind in _KINDS]
     # Longer texts repeat more words, so distinct ones are compared with a power of their number.
     return [*shares, distinct / max(1.0, words**0.9), min(1.0, size / max(1, words) / 16), min(1.0, np.log2(size) / 20)]
 
@@ -127,7 +127,9 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
     order = F.xxhash64("doc_id")
     usable = labels.filter(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     picked = F.broadcast(usable.orderBy(order, "doc_id", "quality").limit(MOST_TEXTS))
-    rows = docs.select("doc_id", "text").join(picked, "doc_id").dropDuplicates(["text"]).orderBy(order, "text").select("text", "quality").toArrow()
+    # A text whose copies have different labels counts as a bad one.
+    marked = docs.select("doc_id", "text").join(picked, "doc_id").groupBy("text").agg(F.min("quality").alias("quality"))
+    rows = marked.orderBy(F.xxhash64("text"), "text").toArrow()
     return fit_quality(rows["text"].to_pylist(), rows["quality"].to_pylist())
 
 

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.spans import CONTEXT, matches
+from strata.llm.spans import CONTEXT, let, matches
 from strata.session import work_dir
 
 _CHARACTER = "[A-Za-z0-9+/_=.@:-]"
@@ -31,7 +31,7 @@ _UNQUOTED = rf"(?:(?!{_NEXT_NAME}|[&;,?][\w.-]{{1,40}}[:=]|[.,;)\]}}>]{{1,8}}+(?
 _ANNOUNCED = rf"(?<=[\x22'\s:=])(?![\x22'\s:=])(?<={_NAMES}[\x22'\s:=]{{1,20}})(?:{_QUOTED}|{_UNQUOTED})"
 #: Key formats that their issuers give to nothing else, and forms that are no credentials.
 _ISSUED = r"^(?:AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_live_[A-Za-z0-9]{16,}$|^AIza[A-Za-z0-9_-]{35}$"
-_HARMLESS = r"@[A-Za-z0-9-]+\.|^https?:|^[0-9.:/+-]+$|^(?:[A-Za-z]+[-_.]){2,}"
+_HARMLESS = r"@[A-Za-z0-9-]+\.|^https?:|^[0-9.:/+-]+$|^(?:[A-Za-z]+[-_.]){2}"
 _SAMPLES = r"(?i)(?:test|example|sample|fixture|mock|doc)"
 #: Labelled findings that a forest is fitted on, and words in the dictionary.
 MOST_FINDINGS, DICTIONARY = 20_000, 2_000
@@ -45,23 +45,18 @@ def dictionary(docs: DataFrame, text: str = "text") -> list[str]:
 
 
 def _candidates(text: Column) -> Column:
-    """Long runs with a digit and all announced values, each place once: start, end, value and context."""
-    def place(start: Column, end: Column) -> Column:
-        return F.shiftleft(start.cast("bigint"), 32) + end
+    """Long runs with a digit and all announced values, each place once, by place: start, end, value and context."""
 
-    # In name=value, the name is a neighbour of the value.
-    runs = F.transform(matches(text, _CANDIDATE, "[0-9]"), lambda m: place(
-        m["start"] + F.length(F.regexp_extract(m["value"], r"^([A-Za-z_.-]+[=:]+)(?=[^=:]{8})", 1)), m["end"]))
-    announced = F.transform(matches(text, _ANNOUNCED, _NAMES), lambda m: place(m["start"], m["end"]))
+    def after_name(m: Column) -> Column:
+        """In name=value, the name is a neighbour of the value."""
+        name = F.regexp_extract(m["value"], r"^([A-Za-z_.-]+[=:]+)(?=[^=:]{8})", 1)
+        return let(name, lambda n: F.struct(
+            (m["start"] + F.length(n)).alias("start"), m["end"].alias("end"), F.substring(m["value"], F.length(n) + 1, F.length(m["value"])).alias("value"),
+            F.right(F.concat(m["before"], n), F.lit(CONTEXT)).alias("before"), m["after"].alias("after")))
 
-    def described(at: Column) -> Column:
-        start, end = F.shiftright(at, 32).cast("int"), at.bitwiseAND(F.lit(2**32 - 1)).cast("int")
-        return F.struct(
-            start.alias("start"), end.alias("end"), F.substring(text, start + 1, end - start).alias("value"),
-            F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT))).alias("before"),
-            F.substring(text, end + 1, F.lit(CONTEXT)).alias("after"))
-
-    return F.transform(F.array_union(runs, announced), described)
+    found = F.concat(F.transform(matches(text, _CANDIDATE, "[0-9]"), after_name), matches(text, _ANNOUNCED, _NAMES))
+    return let(F.sort_array(found), lambda all_found: F.filter(
+        all_found, lambda m, i: (i == 0) | (all_found[i - 1]["start"] != m["start"]) | (all_found[i - 1]["end"] != m["end"])))
 
 
 def findings(docs: DataFrame, words: list[str], text: str = "text", key: str = "doc_id", path: str = "source") -> DataFrame:
@@ -70,7 +65,7 @@ def findings(docs: DataFrame, words: list[str], text: str = "text", key: str = "
     found = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
                         F.explode(_candidates(content)).alias("m")).select("doc_id", "path", "m.*")
     parts = F.split(F.lower("value"), "[^a-z]+")
-    known = F.filter(parts, lambda w: F.array_contains(F.lit(words), w)) if words else F.array().cast("array<string>")
+    known = F.filter(parts, lambda w: w.isin(words)) if words else F.array().cast("array<string>")
     size = F.greatest(F.length("value"), F.lit(1))
     return found.withColumns({
         "length": F.length("value").cast("double"),

@@ -157,7 +157,9 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     chosen = [labels.filter(F.col("toxic") == t).select("doc_id", "toxic").distinct().orderBy(order, "doc_id").limit(n)
               for t, n in ((1, MOST_TOXIC), (0, MOST_CLEAN))]
     picked = F.broadcast(chosen[0].unionByName(chosen[1]))
-    rows = docs.select("doc_id", "text").join(picked, "doc_id").dropDuplicates(["text"]).orderBy(order, "text").select("text", "toxic").toArrow()
+    # A text whose copies have different labels counts as toxic.
+    marked = docs.select("doc_id", "text").join(picked, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    rows = marked.orderBy(F.xxhash64("text"), "text").toArrow()
     toxic = rows["toxic"].to_pylist()
     texts = [t or "" for t in rows["text"].to_pylist()]
     return fit_severity([t for t, x in zip(texts, toxic, strict=True) if x], [t for t, x in zip(texts, toxic, strict=True) if not x])

@@ -43,3 +43,18 @@ def test_odd_rows(spark, module):
     score = quality.quality(F.col("text"), model) if module is quality else toxicity.severity(F.col("text"), model)
     assert all(r[0] is not None for r in docs.select(score).collect())
     module.fit_on_labels(docs.limit(0), marks)
+
+
+def test_copies_with_different_labels_give_one_model(spark):
+    # Made-up texts; the same two labels on copies of a text in either order.
+    texts = [f"word{k % 7} other{k} text" for k in range(40)]
+    models = []
+    for flip in (0, 1):
+        docs = spark.createDataFrame([(2 * i + k, t) for i, t in enumerate(texts) for k in (0, 1)], "doc_id long, text string")
+        marks = spark.createDataFrame([(2 * i + k, (k + flip) % 2 if i < 5 else i % 2) for i in range(40) for k in (0, 1)], "doc_id long, toxic int")
+        models.append(toxicity.fit_on_labels(docs, marks))
+    assert models[0].features.tolist() == models[1].features.tolist()
+
+
+def test_an_empty_text_has_no_characters_of_any_kind():
+    assert quality._statistics(b"", 0, 0)[: len(quality._KINDS)] == [0.0] * len(quality._KINDS)

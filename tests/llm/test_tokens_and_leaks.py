@@ -84,3 +84,24 @@ def test_closest_place_is_the_edit_distance():
     assert decontaminate.closest_place(np.array([1, 2, 3, 4]), text) == (0, 5)
     assert decontaminate.closest_place(np.array([1, 2, 7, 3, 4]), text) == (1, 5)
     assert decontaminate.closest_place(np.array([1, 3, 4]), text)[0] == 1
+
+
+def test_leaks_do_not_depend_on_neighbours(spark, monkeypatch):
+    item = [f"w{k}" for k in range(30)]
+    # A made-up item cut between two documents, and whole ones after its beginning.
+    texts = [" ".join(["start", *item[:3]]), " ".join([*item[3:], "end"]), " ".join(item[:3]), " ".join(item), " ".join(item[:20]), " ".join(item[20:]), "", " ".join(item[:26])]
+
+    def found(rows, benchmark):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        return {r.doc_id: sorted(map(tuple, r.leaks)) for r in decontaminate.with_leaks(docs, benchmark).collect()}
+
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "yes"), (3, " ".join(reversed(item)))], "item_id long, text string")
+    together = found(list(enumerate(texts)), benchmark)
+    assert together == {k: v for i, t in enumerate(texts) for k, v in found([(i, t)], benchmark).items()}
+    words = {f"w{k}": k for k in range(30)} | {"start": 98, "end": 99}
+    for i, text in enumerate(texts):
+        own = np.array([words[w] for w in text.split()], np.int64)
+        edits = decontaminate.closest_place(np.arange(30), own)[0] if len(own) else 30
+        assert [x[3] for x in together[i] if x[0] == 1] == ([edits] if edits <= 6 else [])
+    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 1)  # one item a pass
+    assert found(list(enumerate(texts)), benchmark) == together
