@@ -19,6 +19,7 @@ import hashlib
 import math
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 from typing import Protocol
 
 import numpy as np
@@ -26,10 +27,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.retry import call_with_retry
+from strata.operators.retry import Retrying, RetryPolicy, in_order
 from strata.session import ship_package
 
 BATCH_SIZE = 32
+#: Replies that a task hands on together.
+REPLIES_AT_ONCE = 64
 
 
 class Encoder(Protocol):
@@ -106,14 +109,17 @@ def embed_requests(
     keys: list[str] | None = None,
     text: str = "chunk_text",
     batch_size: int = BATCH_SIZE,
-    retries: int = 3,
-    delay: float = 0.0,
+    retries: int | RetryPolicy = 3,
     dim: int | None = None,
     partitions: int | None = None,
+    in_flight: int = 1,
 ) -> DataFrame:
     """Embed every chunk row: ``keys``, ``embedding`` (null on failure), ``error``, ``attempts``.
 
-    ``keys`` must start with paper_id and chunk_index (the request key).
+    ``keys`` must start with paper_id and chunk_index (the request key).  A task
+    keeps ``in_flight`` requests open at a time; with more than one, ``encode``
+    is called from several threads.  Replies are matched by position, whatever
+    order they come in.
     """
     ship_package(chunks.sparkSession)
     keys = keys or ["paper_id", "chunk_index"]
@@ -124,34 +130,37 @@ def embed_requests(
     rows = (rows.repartition(partitions, "paper_id", "_req") if partitions else rows.repartition("paper_id", "_req"))
     rows = rows.sortWithinPartitions("paper_id", "_req", "chunk_index")
 
-    def embed_group(encoder: Encoder, g: pd.DataFrame) -> pd.DataFrame:
-        texts = [t if t is not None else "" for t in g[text]]
-        reply, attempts, err = call_with_retry(lambda _: _checked(encoder.encode(texts), len(texts), dim), retries, delay)
-        out = g[keys].copy()
-        out["embedding"] = reply if err is None else [None] * len(g)
-        out["error"] = err
-        out["attempts"] = attempts
-        return out
-
-    def embed_all(encoder: Encoder, g: pd.DataFrame) -> pd.DataFrame:
-        # Several texts may share a chunk index, so a group can exceed one request.
-        return pd.concat([embed_group(encoder, g.iloc[k : k + batch_size]) for k in range(0, len(g), batch_size)])
+    def requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The rows of each request; several texts may share a chunk index, so a group can exceed one."""
+        carry = None
+        for pdf in chain(batches, [None]):
+            if pdf is None:
+                ready, carry = carry, None
+            else:
+                pdf = pdf if carry is None else pd.concat([carry, pdf], ignore_index=True)
+                if pdf.empty:
+                    continue
+                tail = (pdf["paper_id"] == pdf["paper_id"].iloc[-1]) & (pdf["_req"] == pdf["_req"].iloc[-1])
+                carry, ready = pdf[tail], pdf[~tail]
+            if ready is not None and not ready.empty:
+                for _, g in ready.groupby(["paper_id", "_req"], sort=False):
+                    yield from (g.iloc[k : k + batch_size] for k in range(0, len(g), batch_size))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = make_encoder()
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            last = (pdf["paper_id"].iloc[-1], pdf["_req"].iloc[-1])
-            tail = (pdf["paper_id"] == last[0]) & (pdf["_req"] == last[1])
-            carry, ready = pdf[tail], pdf[~tail]
-            if not ready.empty:
-                yield pd.concat([embed_all(encoder, g) for _, g in ready.groupby(["paper_id", "_req"], sort=False)])
-        if carry is not None and not carry.empty:
-            yield pd.concat([embed_all(encoder, g) for _, g in carry.groupby(["paper_id", "_req"], sort=False)])
+        encoder, retrying = make_encoder(), Retrying(retries)
+
+        def embed(g: pd.DataFrame) -> pd.DataFrame:
+            texts = [t if t is not None else "" for t in g[text]]
+            reply, attempts, err = retrying(lambda _: _checked(encoder.encode(texts), len(texts), dim))
+            out = g[keys].copy()
+            out["embedding"] = reply if err is None else [None] * len(g)
+            out["error"] = err
+            out["attempts"] = attempts
+            return out
+
+        done = in_order(embed, requests(batches), in_flight)
+        while some := list(islice(done, REPLIES_AT_ONCE)):
+            yield pd.concat(some)
 
     key_schema = ", ".join(f"{k} {chunks.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_schema}, embedding array<double>, error string, attempts int"

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.retry import call_with_retry
+from strata.operators.retry import Retrying, RetryPolicy
 from strata.session import ship_package
 
 OUTCOME_SCHEMA = (
@@ -87,8 +87,7 @@ def fetch_urls(
     make_transport: Callable[[], Transport],
     keys: list[str],
     url: str = "url",
-    retries: int = 3,
-    delay: float = 0.0,
+    retries: int | RetryPolicy = 3,
     failure: Callable[[str, int], str] | None = None,
 ) -> DataFrame:
     """Fetch every row's ``url`` through a transport with bounded retries.
@@ -102,7 +101,7 @@ def fetch_urls(
     cols = keys + [url]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = make_transport()
+        transport, retrying = make_transport(), Retrying(retries)
         for pdf in batches:
             out = {k: list(pdf[k]) for k in cols}
             extra = {k: [] for k in ["http_status", "content", "content_length", "attempts", "error"]}
@@ -116,7 +115,7 @@ def fetch_urls(
                         raise HttpStatusError(message(u, status), status)
                     return body
 
-                body, n, err = call_with_retry(attempt, retries, delay)
+                body, n, err = retrying(attempt)
                 extra["http_status"].append(last["status"])
                 extra["content"].append(body if err is None else None)
                 extra["content_length"].append(len(body) if err is None and body is not None else None)
@@ -139,10 +138,9 @@ def fetch_urls(
 def fetch_with_retry(
     requests: DataFrame,
     make_transport: Callable[[], Transport],
-    retries: int = 3,
-    delay: float = 0.0,
+    retries: int | RetryPolicy = 3,
 ) -> DataFrame:
     """Fetch every (paper_id, download_url) document through a transport with retries."""
-    out = fetch_urls(requests, make_transport, ["paper_id"], url="download_url", retries=retries, delay=delay,
+    out = fetch_urls(requests, make_transport, ["paper_id"], url="download_url", retries=retries,
                      failure=lambda u, st: f"Failed to download PDF from {u}, status code: {st}")
     return out.select("paper_id", "download_url", "http_status", "content", "content_length", "attempts", "error")

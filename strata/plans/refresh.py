@@ -11,6 +11,7 @@ from strata.functions.vectors import format_vector, parse_vector
 from strata.operators import chunking
 from strata.operators.current import latest_chunks, latest_papers
 from strata.operators.embedding import Encoder, Md5Encoder, embed_requests, split_whole_papers, stage
+from strata.operators.retry import EMBEDDINGS, RetryPolicy
 from strata.plans.gold import DEFAULT_RUN_TS
 from strata.plans.sql_common import CURRENT_CHUNKS_CTE, PAPER_CHUNKS_CTE
 from strata.session import run_dir
@@ -36,7 +37,8 @@ def chunk_changes(papers: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def gold_refresh_job(spark: SparkSession, lake_dir: str, run_ts: str = DEFAULT_RUN_TS, target_path: str | None = None,
-                     make_encoder: Callable[[], Encoder] = Md5Encoder) -> DataFrame:
+                     make_encoder: Callable[[], Encoder] = Md5Encoder, fmt: str = "parquet",
+                     retries: int | RetryPolicy = EMBEDDINGS, in_flight: int = 1) -> DataFrame:
     """Refresh the chunk table; returns every chunk found with what was done to it.
 
     The new table replaces the one at ``target_path`` in one step.  If that
@@ -44,14 +46,14 @@ def gold_refresh_job(spark: SparkSession, lake_dir: str, run_ts: str = DEFAULT_R
     embeds and deletes nothing.  A paper with a failed encoder request keeps
     all of its stored chunks and gives a row in ``chunk_rejects`` beside the table.
     """
-    lake = Lake(spark, lake_dir)
-    target = target_path or f"{run_dir(spark, 'refresh')}/chunks.parquet"
-    stored = read_current(spark, target) if current_version(spark, target) else lake.table_or_empty("chunks")
+    lake = Lake(spark, lake_dir, fmt)
+    target = target_path or f"{run_dir(spark, 'refresh')}/chunks.{fmt}"
+    stored = read_current(spark, target, fmt) if current_version(spark, target) else lake.table_or_empty("chunks")
     staging = run_dir(spark, "refresh-staging")
     changes = stage(chunk_changes(lake.table("papers"), stored), f"{staging}/changes")
     todo = changes.filter(F.col("action") == "embed").select(*KEY, "new.chunk_text")
-    good, rejects = split_whole_papers(stage(embed_requests(todo, make_encoder), f"{staging}/vectors"))
-    append(rejects.withColumn("run_ts", F.lit(run_ts).cast("timestamp")), f"{target.rstrip('/')}_rejects")
+    good, rejects = split_whole_papers(stage(embed_requests(todo, make_encoder, retries=retries, in_flight=in_flight), f"{staging}/vectors"))
+    append(rejects.withColumn("run_ts", F.lit(run_ts).cast("timestamp")), f"{target.rstrip('/')}_rejects", fmt)
 
     rows = changes.join(good.select(*KEY, F.col("embedding").alias("vector")), KEY, "left")
     rows = rows.join(rejects.select("paper_id", F.lit(True).alias("failed")), "paper_id", "left")
@@ -66,7 +68,7 @@ def gold_refresh_job(spark: SparkSession, lake_dir: str, run_ts: str = DEFAULT_R
         F.when(embed, F.lit(run_ts).cast("timestamp")).otherwise(F.col("old.created_at")).alias("created_at"),
         F.when(embed, format_vector("vector")).otherwise(F.col("old.vector_string")).alias("vector_string"),
     )
-    replace_table(conform(out.filter(F.col("action") != "delete"), CHUNKS_SCHEMA), target)
+    replace_table(conform(out.filter(F.col("action") != "delete"), CHUNKS_SCHEMA), target, fmt)
     return out.drop("vector_string")
 
 

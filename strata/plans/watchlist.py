@@ -19,10 +19,11 @@ from strata.functions.ids import (
 )
 from strata.operators.embedding import stage
 from strata.operators.fetch import Transport, fetch_with_retry, lookup_fetch
+from strata.operators.retry import DOWNLOADS, RetryPolicy
 from strata.plans.keyword_search import tracked_keywords
 from strata.session import run_dir
 from strata.sources import feeds
-from strata.sources.lake import AUDIT_SCHEMA, RAW_SCHEMA, Lake, append, conform
+from strata.sources.lake import AUDIT_SCHEMA, RAW_SCHEMA, Lake, conform
 
 RETRIES = 3
 
@@ -44,7 +45,7 @@ def stored_replies(responses: DataFrame, retries: int = RETRIES) -> DataFrame:
     return parsed.groupBy("norm_keyword").agg(last).select("norm_keyword", "_r.*")
 
 
-def searched(keywords: DataFrame, make_transport: Callable[[], Transport], retries: int = RETRIES) -> DataFrame:
+def searched(keywords: DataFrame, make_transport: Callable[[], Transport], retries: int | RetryPolicy = DOWNLOADS) -> DataFrame:
     """The same columns from a search service reached through ``make_transport``."""
     requests = keywords.select(F.col("norm_keyword").alias("keyword"), F.lit(DEFAULT_MAX_RESULTS).alias("max_results"))
     replies = feeds.search_feeds(requests, make_transport, retries=retries).drop("error")
@@ -53,28 +54,29 @@ def searched(keywords: DataFrame, make_transport: Callable[[], Transport], retri
 
 def keyword_watchlist_ingest(spark: SparkSession, lake_dir: str, run_date: str = "2026-04-16",
                              target_dir: str | None = None,
-                             make_transport: Callable[[], Transport] | None = None) -> DataFrame:
+                             make_transport: Callable[[], Transport] | None = None,
+                             retries: int | RetryPolicy = DOWNLOADS, fmt: str = "parquet") -> DataFrame:
     """Search every tracked keyword and land the papers found, each once; one row per keyword.
 
     Searches and downloads go through ``make_transport``; without one, stored
     responses and documents of the lake answer them.  Documents are written
     before audit rows; failed searches go to ``search_rejects``.
     """
-    lake, target = Lake(spark, lake_dir), Lake(spark, target_dir or run_dir(spark, "watchlist"))
+    lake, target = Lake(spark, lake_dir, fmt), Lake(spark, target_dir or run_dir(spark, "watchlist"), fmt)
     staging = run_dir(spark, "watchlist-staging")
     responses, raw = lake.table("feed_responses"), lake.table("raw_documents")
-    replies = searched(tracked_keywords(responses), make_transport) if make_transport else stored_replies(responses)
+    replies = searched(tracked_keywords(responses), make_transport, retries) if make_transport else stored_replies(responses)
     papers = F.transform(F.slice("entries", 1, DEFAULT_MAX_RESULTS), lambda e: paper_id_of(e["id"]))
     searches = stage(replies.select(
         "norm_keyword", search_url("norm_keyword", F.lit(DEFAULT_MAX_RESULTS)).alias("search_url"), "attempts",
         F.col("reason").isNull().alias("found"), F.coalesce(papers, F.array().cast("array<string>")).alias("papers"),
         "reason", "error"), f"{staging}/searches")
-    append(searches.filter(~F.col("found")).select("norm_keyword", "search_url", "attempts", "reason", "error",
+    target.append(searches.filter(~F.col("found")).select("norm_keyword", "search_url", "attempts", "reason", "error",
                                                    F.lit(run_date).cast("date").alias("run_date")),
-           target.path("search_rejects"))
+                  "search_rejects")
 
     wanted = searches.select(F.explode("papers").alias("paper_id")).distinct().withColumn("download_url", pdf_url("paper_id"))
-    fetched = (fetch_with_retry(wanted, make_transport, RETRIES) if make_transport
+    fetched = (fetch_with_retry(wanted, make_transport, retries) if make_transport
                else lookup_fetch(wanted, raw, RETRIES, with_content=True))
     ok = F.col("http_status") == 200
     day = F.lit(run_date).cast("date")
@@ -84,13 +86,13 @@ def keyword_watchlist_ingest(spark: SparkSession, lake_dir: str, run_date: str =
     now = F.to_timestamp(day)
     documents = outcomes.filter(F.col("storage_path").isNotNull()).join(
         target.table_or_empty("raw_documents").select("storage_path"), "storage_path", "left_anti")
-    append(conform(documents.withColumns({"ingestion_date": day, "modified": now}), RAW_SCHEMA),
-           target.path("raw_documents"), partition_by=["ingestion_date"])
+    target.append(conform(documents.withColumns({"ingestion_date": day, "modified": now}), RAW_SCHEMA),
+                  "raw_documents", partition_by=["ingestion_date"])
     landed = F.col("storage_path").isNotNull()
-    append(conform(outcomes.select(
+    target.append(conform(outcomes.select(
         event_id(now, "paper_id").alias("event_id"), "paper_id", F.coalesce("storage_path", F.lit("")).alias("storage_path"),
         F.when(landed, F.lit(INGESTED)).otherwise(F.concat(F.lit(FAILED_PREFIX), "error")).alias("status"),
-        now.alias("timestamp")), AUDIT_SCHEMA), target.path("audit_events"))
+        now.alias("timestamp")), AUDIT_SCHEMA), "audit_events")
 
     # At most three papers a keyword, put back in feed order.
     hits = searches.select("norm_keyword", F.posexplode("papers").alias("pos", "paper_id")).join(

@@ -8,17 +8,20 @@ parameter so a transactional table format can be used where it is installed.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.session import accept_repeated_keys, ship_package, use_utc
 
+logger = logging.getLogger(__name__)
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.StringType(), False),
@@ -136,6 +139,10 @@ class Lake:
                 raise
             return self.spark.createDataFrame([], nullable(schema))
 
+    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
+        """Append rows to a table of this lake and return how many were written."""
+        return append(df, self.path(name), self.fmt, partition_by)
+
     def exists(self, name: str) -> bool:
         try:
             self.table(name)
@@ -167,17 +174,32 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Append sink; creates the table on first write, and adds to the newest version of a replaced one."""
+def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> int:
+    """Append sink; creates the table on first write, and adds to the newest version of a replaced one.
+
+    Rows of a partitioned table are rebalanced first, so the number of files
+    follows from each partition's bytes (and the session's advisory partition
+    size), not from the number of tasks.  Returns the rows written, which are
+    counted on the way.
+    """
     path = current_path(df.sparkSession, path, fmt)
-    w = df.write.mode("append").format(fmt)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    seen = Observation()
+    w = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
+    rows = seen.get["rows"]
+    logger.info("%d rows written to %s", rows, path)
+    return rows
 
 
 TRANSACTIONAL_FORMATS = ("delta", "iceberg", "hudi")
-VERSION_PREFIX = "_v="
+#: Version folders begin with an underscore and have no "=", so that Spark doesn't list them as part of the table around them.
+VERSION_PREFIX = "_version-"
+#: Names that earlier releases gave to version folders.
+OLD_VERSION_PREFIX = "_v="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -190,9 +212,11 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Replace a table so readers see either the old or the new rows.
 
     Transactional formats overwrite in one commit.  For plain files the rows
-    go to a new version folder under ``path``; Spark writes the folder's
-    ``_SUCCESS`` marker last, and ``read_current`` only reads the newest
-    folder that has one.  Old versions are left for the operator's retention.
+    go to a new version folder under ``path``, which listings of the table
+    skip; Spark writes the folder's ``_SUCCESS`` marker last, and readers
+    (``Lake.table``, ``read_current``) only follow the newest folder that has
+    one.  A table that was never replaced keeps its files and reads as before
+    until then.  Old versions are left for the operator's retention.
     """
     if fmt in TRANSACTIONAL_FORMATS:
         df.write.format(fmt).mode("overwrite").save(path)
@@ -207,13 +231,13 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")) and (best is None or name > best):
-                best = name
-    return None if best is None else f"{path.rstrip('/')}/{best}"
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    # After either prefix comes the time of the write.
+    written = [(name.removeprefix(prefix), name) for name in names for prefix in (VERSION_PREFIX, OLD_VERSION_PREFIX) if name.startswith(prefix)]
+    for _, name in sorted(written, reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/_SUCCESS")):
+            return f"{path.rstrip('/')}/{name}"
+    return None
 
 
 def current_path(spark: SparkSession, path: str, fmt: str = "parquet") -> str:

@@ -61,7 +61,8 @@ def test_rerun_of_one_date_adds_no_paper_twice(spark, tmp_path):
                           ).write.parquet(lake.path("raw_documents"))
     silver_backfill_range(spark, lake.root, "2026-04-01", "2026-04-10", target)
     again = silver_backfill_range(spark, lake.root, "2026-04-05", "2026-04-05", target)
-    assert [(r.paper_id, r.run_date) for r in again.collect()] == [("p1", days[0])]
+    assert again.count() == 0  # the day gains nothing, and other days aren't part of it
+    assert [(r.paper_id, r.run_date) for r in Lake(spark, target).table("papers").collect()] == [("p1", days[0])]
 
 
 def test_ties_between_neighbours_are_ordered_by_id():

@@ -103,5 +103,5 @@ def test_embed_chunks_model_checks_dimension(spark):
     assert all(abs(sum(x * x for x in r.embedding) - 1) < 1e-9 or sum(r.embedding) == 0 for r in rows)
     # A model that answers with the wrong dimension rejects every paper.
     from strata.operators.embedding import HashingEncoder
-    bad = gold.embed_chunks_model(spark, lake_dir("sf0.01"), make_encoder=lambda: HashingEncoder(32), dim=64)
+    bad = gold.embed_chunks_model(spark, lake_dir("sf0.01"), make_encoder=lambda: HashingEncoder(32), dim=64, retries=3)
     assert bad.count() == 0

@@ -94,7 +94,7 @@ class FakeService:
 
 def test_watchlist_through_a_transport(spark, tmp_path):
     write_lake(spark, tmp_path)
-    out = watchlist.keyword_watchlist_ingest(spark, str(tmp_path), target_dir=f"{tmp_path}/out", make_transport=FakeService)
+    out = watchlist.keyword_watchlist_ingest(spark, str(tmp_path), target_dir=f"{tmp_path}/out", make_transport=FakeService, retries=3)
     got = {r.norm_keyword: (r.attempts, r.found, r.papers, len(r.landed)) for r in out.collect()}
     assert got.pop("down") == (4, False, [], 0)
     assert got == {k: (1, True, ["p1", "p2"], 1) for k in ("two words", "none", "late")}
@@ -103,7 +103,7 @@ def test_watchlist_through_a_transport(spark, tmp_path):
 def test_bronze_through_a_transport_and_silver_with_an_extractor(spark, tmp_path):
     write_lake(spark, tmp_path)
     target = f"{tmp_path}/out"
-    audit = bronze.bronze_ingest_job(spark, str(tmp_path), target_dir=target, make_transport=FakeService).collect()
+    audit = bronze.bronze_ingest_job(spark, str(tmp_path), target_dir=target, make_transport=FakeService, retries=3).collect()
     assert {(r.paper_id, r.status[:8]) for r in audit} == {(p, "INGESTED" if p == "p1" else "FAILED: ") for p in ("p1", "p2", "p3", "p9")}
     assert [bytes(r.content) for r in spark.read.parquet(f"{target}/raw_documents.parquet").collect()] == [b"bytes"]
 

@@ -55,7 +55,7 @@ def test_refresh_keeps_failed_papers_and_runs_again_without_work(spark, tmp_path
     target = f"{tmp_path}/out/chunks.parquet"
 
     def actions(encoder):
-        out = refresh.gold_refresh_job(spark, str(tmp_path), target_path=target, make_encoder=encoder)
+        out = refresh.gold_refresh_job(spark, str(tmp_path), target_path=target, make_encoder=encoder, retries=3)
         return {(r.paper_id, r.chunk_index): r.action for r in out.collect()}
 
     assert actions(ShortReplies) == {("a", 0): "embed", ("a", 1): "delete", ("b", 0): "keep", ("b", 1): "keep", ("c", 0): "keep"}
