@@ -28,7 +28,7 @@ from strata.session import work_dir
 #: Most words that the broadcast table holds, and the most characters in one.
 TABLE_WORDS, WORD_CHARS = 1 << 16, 48
 #: Bytes that a task splits into words at a time.
-_STRETCH = 1 << 22
+_STRETCH = 1 << 21
 _SPACE = r" \t\n\r"
 #: Characters that some regular-expression engines take for white space.  Next to them a text isn't split.
 _UNSURE = _SPACE + r"\x0B\x0C\x1C-\x1F\x85\xA0\u1680\u180E\u2000-\u200F\u2028-\u202F\u205F-\u2064\u3000\uFEFF"

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at a time; it bounds the memory of a task, whatever the length of a text.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _POWERS = np.cumprod(np.full(BLOCK + 1, _BASE, np.uint64)) * np.uint64(pow(_BASE, -1, 1 << 64))
 _INVERSES = np.cumprod(np.full(BLOCK + 1, pow(_BASE, -1, 1 << 64), np.uint64)) * np.uint64(_BASE)

@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from strata.session import ship_package
 
-#: Rows in an Arrow batch.  Texts are long, and each worker holds a batch in several forms at once.
-BATCH_ROWS = 1000
+#: Rows and bytes in an Arrow batch.  Texts are long, and each worker holds a batch in several forms at once.
+BATCH_ROWS, BATCH_BYTES = 1000, 4 << 20
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -16,3 +16,4 @@ def prepare_workers(spark: SparkSession) -> None:
     size = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(size)) <= BATCH_ROWS:
         spark.conf.set(size, str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
