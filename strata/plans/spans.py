@@ -22,17 +22,18 @@ SPAN_FIELDS = ["trace_id", "span_id", "parent_span_id", "name", "service", "stat
                "start_time", "end_time", "duration_ms", "input_tokens", "output_tokens"]
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Per message_id: payload and publish_time of its lowest delivery_attempt,
-    the largest attempt, distinct attempts and all rows."""
+def first_deliveries(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per message_id: payload, publish_time and the columns ``keep`` of its lowest
+    delivery_attempt, the largest attempt, distinct attempts and all rows."""
+    keep = keep or []
     # Rows equal in (message_id, delivery_attempt) are copies, so min_by on the attempt is exact.
-    first = F.min_by(F.struct("payload", "publish_time"), "delivery_attempt").alias("_f")
+    first = F.min_by(F.struct("payload", "publish_time", *keep), "delivery_attempt").alias("_f")
     return messages.groupBy("message_id").agg(
         first,
         F.max("delivery_attempt").alias("max_attempt"),
         F.countDistinct("delivery_attempt").alias("deliveries"),
         F.count(F.lit(1)).alias("rows"),
-    ).select("message_id", "_f.payload", "_f.publish_time", "max_attempt", "deliveries", "rows")
+    ).select("message_id", "_f.payload", "_f.publish_time", *[f"_f.{c}" for c in keep], "max_attempt", "deliveries", "rows")
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
