@@ -1,13 +1,16 @@
 """Leaked credentials in documents: a broad search, and a random forest that removes its false positives.
 
-The forest looks at a candidate's length, how its characters change, how much of
-it is made of dictionary words, where the document comes from, and the words
+The forest looks at a candidate's length, how likely its characters follow each
+other in the corpus's own words, how much of it is made of dictionary words, where the document comes from, and the words
 beside it.  It learns from reviewed findings; without any, unmistakable
 candidates label themselves.  Texts are only touched by built-in functions.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from math import log
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,7 +38,7 @@ _HARMLESS = r"@[A-Za-z0-9-]+\.|^https?:|^[0-9.:/+-]+$|^(?:[A-Za-z]+[-_.]){2}"
 _SAMPLES = r"(?i)(?:test|example|sample|fixture|mock|doc)"
 #: Labelled findings that a forest is fitted on, and words in the dictionary.
 MOST_FINDINGS, DICTIONARY = 20_000, 2_000
-_FEATURES = ("length", "changes", "coverage", "sample_path", "announced", "digit_share", "variety")
+_FEATURES = ("length", "changes", "transitions", "coverage", "sample_path", "announced", "digit_share", "variety")
 
 
 def dictionary(docs: DataFrame, text: str = "text") -> list[str]:
@@ -44,6 +47,25 @@ def dictionary(docs: DataFrame, text: str = "text") -> list[str]:
     return [r["word"] for r in words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()]
 
 
+#: Kinds of characters in a transition: the letters a to z from 1, digits, and all others as 0.
+_DIGIT, _KINDS = 27, 28
+
+
+def letter_transitions(words: list[str]) -> list[float]:
+    """For each kind of character and each next one, the logarithm of how often it follows in ``words``."""
+    kinds = [[0, *(ord(c) - 96 for c in word), 0] for word in words]
+    seen = Counter(pair for word in kinds for pair in zip(word, word[1:]))
+    total = Counter(kind for word in kinds for kind in word[:-1])
+    return [log((seen[a, b] + 1) / (total[a] + _KINDS)) for a in range(_KINDS) for b in range(_KINDS)]
+
+
+def _likeness(value: Column, table: Column) -> Column:
+    """The mean of a value's transitions: high for text that reads like words, low for random characters."""
+    code = F.transform(F.split(F.lower(value), ""), lambda c: let(F.ascii(c), lambda n: F.when(n.between(97, 122), n - 96).when(n.between(48, 57), _DIGIT).otherwise(0)))
+    return let(code, lambda k: F.aggregate(
+        F.transform(k, lambda x, i: F.when(i > 0, table[k[i - 1] * _KINDS + x]).otherwise(0.0)), F.lit(0.0), lambda a, x: a + x) / F.greatest(F.size(k) - 1, F.lit(1)))
+
+
 def _candidates(text: Column) -> Column:
     """Long runs with a digit and all announced values, each place once, by place: start, end, value and context."""
 
@@ -70,6 +92,7 @@ def findings(docs: DataFrame, words: list[str], text: str = "text", key: str = "
     return found.withColumns({
         "length": F.length("value").cast("double"),
         "changes": F.regexp_count("value", F.lit("(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])")) / size,
+        "transitions": _likeness(F.col("value"), F.lit(letter_transitions(words))),
         "coverage": F.length(F.array_join(known, "")) / size,
         "sample_path": F.col("path").rlike(_SAMPLES).cast("double"),
         # Prose has words such as "token" too, so an assignment tells more.

@@ -131,3 +131,15 @@ def test_layouts_of_mixed_records(spark):
     got = {r.id: r.turns and [tuple(t) for t in r.turns] for r in chat.canonical_turns(table).collect()}
     both = [("user", "q"), ("assistant", "a")]
     assert got == {0: [("user", "q")], 1: both, 2: both, 3: both, 4: both, 5: None, 9: None, 10: None}
+
+
+def test_letters_of_words_follow_each_other_more_likely_than_random_ones(spark):
+    """Values made up for the test; all have one length and no digits but those that make them candidates."""
+    words = ["correct", "horse", "battery", "staple", "restore", "letter", "carrots"]
+    values = ["correcthorse1", "restoreletter1"[1:], "xqzvkjwpfhgb1", "x1", ""]
+    docs = spark.createDataFrame([(i, f'password = "{v}"', None) for i, v in enumerate(values)], "doc_id long, text string, source string")
+    got = {r.value: r.transitions for r in secrets.findings(docs, words).collect()}
+    assert min(got[values[0]], got[values[1]]) > got[values[2]] + 0.5
+    table = secrets.letter_transitions(words)
+    assert abs(got["x1"] - table[24 * 28 + 27]) < 1e-9
+    assert all(abs(r.transitions + 3.332) < 0.001 for r in secrets.findings(docs, []).collect())
