@@ -31,71 +31,60 @@ def terms(text: Column | str) -> Column:
     return F.filter(trimmed, lambda w: w != "")
 
 
-def shingle_hashes(papers: DataFrame, text: str = "full_text", k: int = SHINGLE) -> DataFrame:
-    """Distinct (paper_id, token) with token = 64-bit hash of each k-word shingle.
+def shingle_sets(papers: DataFrame, text: str = "full_text", k: int = SHINGLE) -> DataFrame:
+    """One row per paper: ``tokens``, the sorted distinct 64-bit hashes of its k-word shingles, and their ``size``.
 
-    Papers with fewer than ``k`` words have no shingles and no rows.
+    Papers with fewer than ``k`` words have no shingles and no row.
     """
     w = papers.select("paper_id", lower_words(text).alias("_w")).filter(F.size("_w") >= k)
     # Hash the k words of each window as k separate values: no shingle strings are built.
-    sh = w.select(
-        "paper_id",
-        F.explode(F.transform(F.sequence(F.lit(0), F.size("_w") - k),
-                              lambda i: F.xxhash64(*[F.col("_w")[i + j] for j in range(k)]))).alias("token"),
-    )
-    return sh.distinct()
+    hashes = F.transform(F.sequence(F.lit(0), F.size("_w") - k), lambda i: F.xxhash64(*[F.col("_w")[i + j] for j in range(k)]))
+    return w.select("paper_id", F.sort_array(F.array_distinct(hashes)).alias("tokens")).withColumn("size", F.size("tokens"))
 
 
-def set_signature(shingles: DataFrame) -> DataFrame:
-    """Per paper: set size and an order-independent signature of its token set."""
-    return shingles.groupBy("paper_id").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.sum(F.col("token") % F.lit(1_000_000_007)).alias("_s1"),
-        F.sum(F.xxhash64("token") % F.lit(998_244_353)).alias("_s2"),
-        F.bit_xor("token").alias("_s3"),
-    ).select("paper_id", "size", F.sha2(F.concat_ws("|", "size", "_s1", "_s2", "_s3"), 256).alias("set_sig"))
+def _shuffled(df: DataFrame) -> DataFrame:
+    """``df`` for a join that is never broadcast: Spark's size estimates miss what arrays and exploded rows hold."""
+    return df.hint("merge")
 
 
-def similar_sets(shingles: DataFrame, threshold: float) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Every pair (a, b), a < b, of sets with Jaccard >= ``threshold``, with the exact value.
 
-    ``shingles`` is distinct (paper_id, token).  Sets must be distinct (one
+    ``sets`` is (paper_id, tokens, size).  Sets must be distinct (one
     representative per identical set); see ``collapse_identical``.
     """
-    freq = shingles.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = shingles.join(freq, "token")
-    order = Window.partitionBy("paper_id").orderBy("freq", "token")
-    # The set size comes from the same window partition, so it costs no extra shuffle.
-    ranked = ranked.withColumn("_r", F.row_number().over(order)).withColumn(
-        "size", F.count(F.lit(1)).over(Window.partitionBy("paper_id")))
-    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    prefix = ranked.filter(F.col("_r") <= prefix_len).select("token", "paper_id", "size")
-    sizes = shingles.groupBy("paper_id").agg(F.count(F.lit(1)).alias("size"))
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cand = a.join(b, F.col("a.token") == F.col("b.token")).filter(
-        (F.col("a.paper_id") < F.col("b.paper_id"))
-        & (F.least("a.size", "b.size") >= F.lit(threshold) * F.greatest("a.size", "b.size"))
-    ).select(F.col("a.paper_id").alias("paper_a"), F.col("b.paper_id").alias("paper_b")).distinct()
-    # Exact verification: |A n B| by joining each candidate with both token sets.
-    sa = shingles.select(F.col("paper_id").alias("paper_a"), "token")
-    sb = shingles.select(F.col("paper_id").alias("paper_b"), "token")
-    inter = cand.join(sa, "paper_a").join(sb, ["paper_b", "token"]).groupBy("paper_a", "paper_b").agg(
-        F.count(F.lit(1)).alias("inter"))
-    za = sizes.select(F.col("paper_id").alias("paper_a"), F.col("size").alias("size_a"))
-    zb = sizes.select(F.col("paper_id").alias("paper_b"), F.col("size").alias("size_b"))
-    j = inter.join(za, "paper_a").join(zb, "paper_b").select(
-        "paper_a", "paper_b",
-        (F.col("inter") / (F.col("size_a") + F.col("size_b") - F.col("inter"))).alias("jaccard"))
-    return j.filter(F.col("jaccard") >= threshold)
-
-
-def collapse_identical(shingles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(shingles of one representative per identical set, paper_id -> representative map).
+    tokens = sets.select("paper_id", "size", F.explode("tokens").alias("token"))
+    # A token of a single set makes no pair; such tokens come first in the order and are only counted.
+    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") > 1)
+    own = Window.partitionBy("paper_id")
+    shared = tokens.join(_shuffled(freq), "token").select(
+        "token", "paper_id", "size",
+        (F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("freq", "token"))).alias("at"))
+    # A little less than the product, which may come out just above a whole number.
+    prefix = shared.filter(F.col("at") <= F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - F.lit(1e-6)) + 1)
+    a, b = (prefix.select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("paper_id", "size", "at")]) for x in "ab")
+
+    def jaccard(common: Column) -> Column:
+        return common / (F.col("size_a") + F.col("size_b") - common)
+
+    # Common tokens up to the last one found are all in both prefixes; at most the rest of the smaller remainder follows.
+    most = F.count(F.lit(1)) + F.least(F.col("size_a") - F.max("at_a"), F.col("size_b") - F.max("at_b"))
+    cand = a.join(_shuffled(b), "token").filter(
+        (F.col("paper_id_a") < F.col("paper_id_b"))
+        & (F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= F.lit(threshold))
+    ).groupBy("paper_id_a", "paper_id_b", "size_a", "size_b").agg(most.alias("most")).filter(jaccard(F.col("most")) >= threshold)
+    ta, tb = (sets.select(F.col("paper_id").alias(f"paper_id_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
+    both = cand.join(_shuffled(ta), "paper_id_a").join(_shuffled(tb), "paper_id_b")
+    return both.select(F.col("paper_id_a").alias("paper_a"), F.col("paper_id_b").alias("paper_b"),
+                       jaccard(F.size(F.array_intersect("tokens_a", "tokens_b"))).alias("jaccard")).filter(F.col("jaccard") >= threshold)
+
+
+def collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(one representative per identical set, paper_id -> representative map).
 
     The representative is the smallest paper_id with that set.
     """
-    sig = set_signature(shingles)
+    sig = sets.select("paper_id", F.sha2(F.array_join(F.transform("tokens", F.hex), ","), 256).alias("set_sig")).persist()
     rep = sig.groupBy("set_sig").agg(F.min("paper_id").alias("rep"))
     members = sig.join(rep, "set_sig").select("paper_id", "rep")
-    reps = shingles.join(rep.select(F.col("rep").alias("paper_id")), "paper_id", "left_semi")
-    return reps, members
+    return sets.join(rep.select(F.col("rep").alias("paper_id")), "paper_id", "left_semi"), members

@@ -78,8 +78,8 @@ SELECT term, count(*) AS documents, CAST(sum(tf) AS BIGINT) AS occurrences, min(
 def _similar_pairs(spark: SparkSession, lake_dir: str, threshold: float) -> tuple[DataFrame, DataFrame]:
     """(pairs of representatives with J >= threshold, paper -> representative)."""
     # Read several times below; the lineage is one scan and one aggregation, so a cache suffices.
-    sh = textsim.shingle_hashes(_current(spark, lake_dir)).persist()
-    reps, members = textsim.collapse_identical(sh)
+    sets = textsim.shingle_sets(_current(spark, lake_dir)).persist()
+    reps, members = textsim.collapse_identical(sets)
     return textsim.similar_sets(reps, threshold), members.persist()
 
 

@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from strata.operators import textsim
 from strata.operators.vectors_knn import ivf_topk
 from strata.plans import similarity as S
 from tests.conftest import assert_same, lake_dir
@@ -155,3 +156,17 @@ def test_ivf_index_path_recall(spark, block):
     nn = ivf_topk(vecs, k=10, block=block, sample=64)
     rows = nn.select(*S._split_id("qid", ""), F.col("rank"), *S._split_id("nid", "nb_"), "score").collect()
     assert _check_ann(rows, _stored(lake_dir("sf0.01"))) >= 0.9
+
+
+#: Overlaps at and just below the threshold, and small sets that share only frequent tokens.
+SETS = {"a": range(35), "b": range(7, 35), "c": range(8, 35), "d": [*range(30), *range(100, 108)], "e": range(5), "f": range(4)}
+
+
+def _joined_sets(spark):
+    rows = [(k, list(v), len(v)) for k, v in SETS.items()]
+    return textsim.similar_sets(spark.createDataFrame(rows, "paper_id string, tokens array<bigint>, size int"), 0.8)
+
+
+def test_set_join_is_exact_at_the_threshold(spark):
+    want = {(a, b): len({*SETS[a]} & {*SETS[b]}) / len({*SETS[a]} | {*SETS[b]}) for a, b in itertools.combinations(SETS, 2)}
+    assert {(r.paper_a, r.paper_b): r.jaccard for r in _joined_sets(spark).collect()} == {k: j for k, j in want.items() if j >= 0.8}
