@@ -170,3 +170,7 @@ def _joined_sets(spark):
 def test_set_join_is_exact_at_the_threshold(spark):
     want = {(a, b): len({*SETS[a]} & {*SETS[b]}) / len({*SETS[a]} | {*SETS[b]}) for a, b in itertools.combinations(SETS, 2)}
     assert {(r.paper_a, r.paper_b): r.jaccard for r in _joined_sets(spark).collect()} == {k: j for k, j in want.items() if j >= 0.8}
+
+
+def test_set_join_never_broadcasts_shingles(spark):
+    assert "Broadcast" not in _joined_sets(spark)._jdf.queryExecution().executedPlan().toString()
