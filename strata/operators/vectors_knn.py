@@ -6,7 +6,7 @@
   k best per query leave the tile.  Memory per task is two blocks; the cost is
   O(n_queries * n_data).
 * ``ivf_topk`` is approximate, by cluster pruning (Chierichetti et al.,
-  "Finding Near Neighbors Through Cluster Pruning", PODS 2007): about sqrt(n)
+  "Finding Near Neighbors Through Cluster Pruning", PODS 2007): some
   vectors drawn at random lead a list each, every vector joins its nearest
   leader's list, and a query scores only the members of its nearest lists.
 * ``spherical_kmeans`` runs Lloyd iterations to a fixed point; the centroids
@@ -31,31 +31,47 @@ from strata.session import ship_package
 
 #: Decimals of a cosine that count; equal vectors may differ in the last bits of their products.
 DECIMALS = 12
+#: Scores held at once while a tile is searched, and pairs of vectors gathered at once.
+CELLS, GATHERED = 1 << 22, 1 << 16
+#: Lists of a table whose lists would otherwise be fewer.
+LISTS = 8
 
 
 def _topk_rows(q_ids, q, d_ids, d, k: int, exclude_self: bool) -> pd.DataFrame:
-    """Best ``k`` data rows per query row (cosine of unit vectors), ties by data id."""
-    if len(q_ids) == 0 or len(d_ids) == 0:
-        # Object columns, so Arrow converts an empty result to the declared id type.
-        return pd.DataFrame({"qid": pd.Series([], dtype=object), "nid": pd.Series([], dtype=object),
-                             "score": pd.Series([], dtype=float)})
-    s = np.round(q @ d.T, DECIMALS)
-    if exclude_self:
-        place = {x: j for j, x in enumerate(d_ids)}
-        for i, x in enumerate(q_ids):
-            if x in place:
-                s[i, place[x]] = -np.inf
-    k = min(k, s.shape[1])
-    by_id = np.empty(len(d_ids), dtype=np.int64)
-    by_id[sorted(range(len(d_ids)), key=lambda j: str(d_ids[j]))] = np.arange(len(d_ids))
-    # Everything that ties with the k-th best stays until ids have ordered it.
-    worst = np.partition(s, -k, axis=1)[:, -k]
-    row, col = np.nonzero((s >= worst[:, None]) & np.isfinite(s))
-    order = np.lexsort((by_id[col], -s[row, col], row))
-    row, col = row[order], col[order]
-    best = np.arange(len(row)) - np.searchsorted(row, row) < k
-    row, col = row[best], col[best]
-    return pd.DataFrame({"qid": [q_ids[i] for i in row], "nid": [d_ids[j] for j in col], "score": s[row, col]})
+    """Best ``k`` data rows per query row (cosine of unit vectors), ties by data id.
+
+    Single-precision products of a few query rows at a time leave out what
+    cannot be among the best; the rest is scored in double precision.
+    """
+    found = []
+    n = len(d_ids)
+    if len(q_ids) and n:
+        k = min(k, n)
+        place = {x: j for j, x in enumerate(d_ids)} if exclude_self else {}
+        by_id = np.empty(n, dtype=np.int64)
+        by_id[sorted(range(n), key=lambda j: str(d_ids[j]))] = np.arange(n)
+        near, slack = d.astype(np.float32).T, d.shape[1] * 2.0**-21
+        width = max(1, n // max(256, 8 * k))
+        step = max(1, CELLS // n)
+        for at in range(0, len(q_ids), step):
+            s = q[at:at + step].astype(np.float32) @ near
+            own = [(i, place[x]) for i, x in enumerate(q_ids[at:at + step]) if x in place]
+            if own:
+                s[tuple(np.array(own).T)] = -np.inf
+            # The k-th highest of the maxima of groups of columns is no higher than the k-th best score.
+            top = s[:, :n // width * width].reshape(len(s), -1, width).max(axis=2)
+            worst = np.partition(top, -k, axis=1)[:, -k] - np.float32(slack)
+            row, col = np.nonzero((s >= worst[:, None]) & np.isfinite(s))
+            score = np.concatenate([np.einsum("ij,ij->i", q[at + row[i:i + GATHERED]], d[col[i:i + GATHERED]])
+                                    for i in range(0, len(row), GATHERED)] or [np.zeros(0)]).round(DECIMALS)
+            order = np.lexsort((by_id[col], -score, row))
+            row, col, score = row[order], col[order], score[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            found.append((at + row[best], col[best], score[best]))
+    row, col, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else ([], [], [])
+    # Object columns, so Arrow converts an empty result to the declared id type.
+    return pd.DataFrame({"qid": pd.Series([q_ids[i] for i in row], dtype=object),
+                         "nid": pd.Series([d_ids[j] for j in col], dtype=object), "score": pd.Series(score, dtype=float)})
 
 
 def _stack(series) -> np.ndarray:
@@ -64,7 +80,10 @@ def _stack(series) -> np.ndarray:
 
 def _score_tiles(queries: DataFrame, data: DataFrame, keys: list[str], k: int, exclude_self: bool,
                  id_type: str) -> DataFrame:
-    """Cogroup queries and data on ``keys`` and keep the k best per query per group."""
+    """Cogroup queries and data on ``keys`` and keep the k best per query per group.
+
+    A key has the same type on both sides: equal numbers of two types go to different partitions.
+    """
     ship_package(queries.sparkSession)
 
     def score(qp: pd.DataFrame, dp: pd.DataFrame) -> pd.DataFrame:
@@ -78,7 +97,8 @@ def _score_tiles(queries: DataFrame, data: DataFrame, keys: list[str], k: int, e
 def _best(partial: DataFrame, k: int) -> DataFrame:
     """The k best (qid, nid) per qid over partial lists (each bounded by k per tile)."""
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("nid").cast("string"))
-    dedup = partial.groupBy("qid", "nid").agg(F.max("score").alias("score"))
+    # Dealt out by query first, both the grouping and the window find their rows in place.
+    dedup = partial.repartition("qid").groupBy("qid", "nid").agg(F.max("score").alias("score"))
     return dedup.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
@@ -90,9 +110,9 @@ def tiled_topk(queries: DataFrame, data: DataFrame, k: int, block: int = 2048, e
     nq, nd = queries.count(), data.count()
     bq, bd = max(1, math.ceil(nq / block)), max(1, math.ceil(nd / block))
     id_type = queries.schema["id"].dataType.simpleString()
-    q = queries.select("id", "dim", "v", F.pmod(F.xxhash64("id"), F.lit(bq)).alias("qb"),
+    q = queries.select("id", "dim", "v", F.pmod(F.xxhash64("id"), F.lit(bq)).cast("int").alias("qb"),
                        F.explode(F.sequence(F.lit(0), F.lit(bd - 1))).alias("db"))
-    d = data.select("id", "dim", "v", F.pmod(F.xxhash64("id"), F.lit(bd)).alias("db"),
+    d = data.select("id", "dim", "v", F.pmod(F.xxhash64("id"), F.lit(bd)).cast("int").alias("db"),
                     F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"))
     return _best(_score_tiles(q, d, ["dim", "qb", "db"], k, exclude_self, id_type), k)
 
@@ -165,16 +185,17 @@ def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, rounds: int = 1000
     return vecs.mapInPandas(label, f"id {id_type}, cluster int, similarity double"), cents
 
 
-def ivf_topk(vecs: DataFrame, k: int = 10, target_recall: float = 0.95, sample: int = 256, block: int = 2048,
+def ivf_topk(vecs: DataFrame, k: int = 10, target_recall: float = 0.95, sample: int = 256, block: int = 1 << 17,
              seed: int = 17) -> DataFrame:
     """Approximate k nearest neighbours of every vector, within the same ``dim``.
 
     Returns (qid, nid, score, rank); no vectors give no rows.  Each dim has
-    about sqrt(n) lists, so lists and their members both grow with the table.
-    The leaders are the only vectors that visit the driver (16 MB for a
-    billion vectors of 64 numbers).  How many lists a query reads follows from
+    about ``LISTS`` lists, or as many as hold ``block`` vectors each: a query is
+    copied to every list it reads, so few long lists keep the shuffle small.
+    Leaders and the sample are the only vectors that visit the driver.  How many lists a query reads follows from
     the exact neighbours of ``sample`` random queries: enough to hold
-    ``target_recall`` of them.  A list longer than ``block`` is cut into tiles.
+    ``target_recall`` of them.  A list's members and its queries are
+    cut into tiles of about ``block`` rows a side.
     """
     spark = vecs.sparkSession
     ship_package(spark)
@@ -183,7 +204,8 @@ def ivf_topk(vecs: DataFrame, k: int = 10, target_recall: float = 0.95, sample:
     draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40))
     drawn = vecs.withColumn("draw", draw)
     sizes = drawn.groupBy("dim").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("least"))
-    chosen = (F.col("draw") < F.lit(float(1 << 40)) / F.sqrt("n")) | (F.col("draw") == F.col("least"))
+    lists = F.greatest(F.least(F.sqrt("n"), F.lit(float(LISTS))), F.col("n") / F.lit(block))
+    chosen = (F.col("draw") < F.lit(float(1 << 40)) * lists / F.col("n")) | (F.col("draw") == F.col("least"))
     leaders: dict[int, list] = {}
     for r in drawn.join(sizes, "dim").filter(chosen).select("dim", "v").collect():
         leaders.setdefault(r.dim, []).append(r.v)
@@ -209,12 +231,11 @@ def ivf_topk(vecs: DataFrame, k: int = 10, target_recall: float = 0.95, sample:
         return df.mapInPandas(run, f"id {id_type}, dim int, v array<double>, lists array<int>")
 
     data = with_lists(vecs, 1).select("id", "dim", "v", F.col("lists")[0].alias("list")).checkpoint()
-    parts = data.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("parts"))
 
     # The list of each true neighbour, by its place among the query's nearest lists.
     queries = data.orderBy(F.xxhash64("id", F.lit(seed + 1))).limit(sample).select("id", "dim", "v").checkpoint()
     vectors = {r.id: (r.dim, r.v) for r in queries.collect()}
-    true = tiled_topk(queries, data, k, block).select("qid", F.col("nid").alias("id")).join(data.select("id", "list"), "id")
+    true = tiled_topk(queries, data, k).select("qid", F.col("nid").alias("id")).join(data.select("id", "list"), "id")
     places = []
     for r in true.collect():
         start, lead = table[vectors[r.qid][0]]
@@ -224,8 +245,13 @@ def ivf_topk(vecs: DataFrame, k: int = 10, target_recall: float = 0.95, sample:
 
     asked = with_lists(data.select("id", "dim", "v"), probes).select("id", "dim", "v", F.explode("lists").alias("list"))
 
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias(name))
+
+    both = parts(data, "db_n").join(parts(asked, "qb_n"), "list").checkpoint()
+
     def tiles(df: DataFrame, own: str, other: str) -> DataFrame:
-        split = df.join(parts, "list").withColumn(own, F.pmod(F.xxhash64("id"), F.col("parts")))
-        return split.withColumn(other, F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select("id", "v", "list", own, other)
+        split = df.join(F.broadcast(both), "list").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}_n")).cast("int"))
+        return split.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_n") - 1))).select("id", "v", "list", own, other)
 
     return _best(_score_tiles(tiles(asked, "qb", "db"), tiles(data, "db", "qb"), ["list", "qb", "db"], k, True, id_type), k)

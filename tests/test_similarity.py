@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from strata.operators import textsim
-from strata.operators.vectors_knn import ivf_topk
+from strata.operators.vectors_knn import ivf_topk, tiled_topk
 from strata.plans import similarity as S
 from tests.conftest import assert_same, lake_dir
 
@@ -174,3 +174,23 @@ def test_set_join_is_exact_at_the_threshold(spark):
 
 def test_set_join_never_broadcasts_shingles(spark):
     assert "Broadcast" not in _joined_sets(spark)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_every_tile_meets_its_queries(spark):
+    """Also when tiles stay in partitions of their own, as in large tables."""
+    rng = np.random.default_rng(5)
+    v = rng.normal(size=(300, 8))
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    vecs = spark.createDataFrame([(f"v{i}", 8, x.tolist()) for i, x in enumerate(v)], "id string, dim int, v array<double>")
+    s = v @ v.T - 9 * np.eye(300)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    was = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        exact = tiled_topk(vecs, vecs, 5, block=100).collect()
+        near = ivf_topk(vecs, k=5, block=100).collect()
+    finally:
+        spark.conf.set(key, was)
+    want = {(f"v{i}", f"v{j}") for i, row in enumerate(s) for j in np.argsort(-row)[:5]}
+    assert {(r.qid, r.nid) for r in exact} == want
+    assert len({(r.qid, r.nid) for r in near} & want) >= 0.9 * len(want)
