@@ -10,7 +10,8 @@
   vectors drawn at random lead a list each, every vector joins its nearest
   leader's list, and a query scores only the members of its nearest lists.
 * ``spherical_kmeans`` runs Lloyd iterations to a fixed point; the centroids
-  (k x dim numbers) are the only state that visits the driver.
+  (k x dim numbers) and a bounded number of vectors between clusters are the
+  only state that visits the driver.
 
 Vector tables have an ``id`` column (any type), ``dim`` and a unit-length
 ``v array<double>``.
@@ -124,7 +125,45 @@ def _assign(v: np.ndarray, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a, s[np.arange(len(a)), a]
 
 
-def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, rounds: int = 1000) -> tuple[DataFrame, np.ndarray]:
+def _leads(v: np.ndarray, cents: np.ndarray) -> np.ndarray:
+    """By how much each row's best cosine leads the second best."""
+    if len(cents) < 2:
+        return np.full(len(v), np.inf)
+    s = np.partition(v @ cents.T, -2, axis=1)
+    return s[:, -1] - s[:, -2]
+
+
+def _sums(v: np.ndarray, a: np.ndarray, k: int) -> np.ndarray:
+    return np.stack([v[a == j].sum(axis=0) for j in range(k)])
+
+
+def _to_unit(s: np.ndarray) -> np.ndarray:
+    return s / np.maximum(np.linalg.norm(s, axis=1), 1e-300)[:, None]
+
+
+def _drift(new: np.ndarray, old: np.ndarray) -> float:
+    """The most by which any row's lead can have changed between two sets of centroids."""
+    return float(np.sort(np.linalg.norm(new - old, axis=1))[-2:].sum())
+
+
+def _settle_border(border: np.ndarray, rest: np.ndarray, rest_n: np.ndarray, old: np.ndarray, new: np.ndarray,
+                   lead: float) -> np.ndarray:
+    """Further rounds from the centroids ``new``, for as long as only ``border`` vectors can change cluster.
+
+    All others, with sums ``rest`` and counts ``rest_n``, led by ``lead`` or more at the centroids ``old``.
+    """
+    k = len(old)
+    while _drift(new, old) < lead:
+        a, _ = _assign(border, new)
+        if not (rest_n + np.bincount(a, minlength=k)).all():
+            break
+        last, new = new, _to_unit(rest + _sums(border, a, k))
+        if np.max(np.abs(new - last)) <= 10.0**-DECIMALS:
+            break
+    return new
+
+
+def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, border: int = 1 << 22) -> tuple[DataFrame, np.ndarray]:
     """Spherical k-means on unit vectors ``v`` (one dim) to a fixed point.
 
     Returns (rows id, cluster, similarity; centroids).  Each vector goes to
@@ -132,7 +171,12 @@ def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, rounds: int = 1000
     centroid is the unit-length mean of its members; an emptied cluster is
     re-seeded with the vector least similar to its own centroid.  Sums are
     added up per cluster in Spark, so k rows a round reach the driver.
-    Centroids that still move after ``rounds`` rounds are an error.
+
+    Large tables without clear clusters take thousands of rounds, in most of
+    which only vectors between two clusters move.  Once a round's step is small,
+    those vectors (a quarter of the table and ``border`` numbers at most) visit
+    the driver, which goes through the rounds that no other vector can take part
+    in.  The result is that of rounds over the whole table, and such a round ends it.
     """
     ship_package(vecs.sparkSession)
     vecs = vecs.select("id", "v").persist()
@@ -140,40 +184,67 @@ def spherical_kmeans(vecs: DataFrame, k: int, seed: int = 17, rounds: int = 1000
     if len(init) < k:
         raise ValueError(f"need at least {k} vectors, got {len(init)}")
     cents = np.array([r.v for r in init], dtype=float)
+    dim = cents.shape[1]
+    share = min(1 / 4, border / (dim * vecs.count()))
+
+    def pack(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"b": [_stack(pdf["v"]).tobytes()]})
 
-    def moved(c: np.ndarray) -> tuple[np.ndarray, bool]:
-        """The next centroids, and whether every cluster had members."""
+    # One row for each Arrow batch of vectors, which every round reads.
+    packed = vecs.select("v").mapInPandas(pack, "b binary").persist()
+
+    def blocks(batches):
+        for pdf in batches:
+            for b in pdf["b"]:
+                yield np.frombuffer(b).reshape(-1, dim)
+
+    def summed(c: np.ndarray) -> list:
+        """Per cluster its members' number, sum and least similar vector, and a lead that at most ``share`` of all rows fall short of."""
 
         def run(batches):
-            for pdf in batches:
-                v = _stack(pdf["v"])
+            for v in blocks(batches):
                 a, sim = _assign(v, c)
+                short = int(share * len(v))
+                lead = float(np.partition(_leads(v, c), short)[short])
                 for j in np.unique(a):
                     mine = np.flatnonzero(a == j)
                     far = mine[np.argmin(sim[mine])]
-                    yield pd.DataFrame({"cluster": [int(j)], "s": [v[mine].sum(axis=0).tolist()],
-                                        "sim": [float(sim[far])], "far": [v[far].tolist()]})
+                    yield pd.DataFrame({"cluster": [int(j)], "n": [len(mine)], "s": [v[mine].sum(axis=0).tolist()],
+                                        "sim": [float(sim[far])], "far": [v[far].tolist()], "lead": [lead]})
 
-        sums = vecs.mapInPandas(run, "cluster int, s array<double>, sim double, far array<double>")
-        rows = sums.groupBy("cluster").agg(vector_to_array(Summarizer.sum(array_to_vector("s"))).alias("s"),
-                                           F.min(F.struct("sim", "far")).alias("w")).collect()
-        acc = np.zeros_like(c)
+        sums = packed.mapInPandas(run, "cluster int, n long, s array<double>, sim double, far array<double>, lead double")
+        return sums.groupBy("cluster").agg(F.sum("n").alias("n"), vector_to_array(Summarizer.sum(array_to_vector("s"))).alias("s"),
+                                           F.min(F.struct("sim", "far")).alias("w"), F.min("lead").alias("lead")).collect()
+
+    def between(c: np.ndarray, lead: float) -> np.ndarray:
+        """The vectors whose best cosine leads by less than ``lead``."""
+
+        def run(batches):
+            for v in blocks(batches):
+                yield pd.DataFrame({"b": [v[_leads(v, c) < lead].tobytes()]})
+
+        return np.frombuffer(b"".join(bytes(r.b) for r in packed.mapInPandas(run, "b binary").collect())).reshape(-1, dim)
+
+    while True:
+        rows = summed(cents)
+        acc, n = np.zeros_like(cents), np.zeros(k, dtype=np.int64)
         for r in rows:
-            acc[r.cluster] = r.s
-        empty = sorted(set(range(k)) - {r.cluster for r in rows})
+            acc[r.cluster], n[r.cluster] = r.s, r.n
+        empty = np.flatnonzero(n == 0)
         for j, w in zip(empty, sorted((r.w.sim, r.w.far) for r in rows), strict=False):
             acc[j] = w[1]
-        return acc / np.maximum(np.linalg.norm(acc, axis=1), 1e-300)[:, None], not empty
-
-    for _ in range(rounds):
-        new, full = moved(cents)
+        old, cents = cents, _to_unit(acc)
         # The order of additions may change the last bits of a sum.
-        settled = full and np.max(np.abs(new - cents)) <= 10.0**-DECIMALS
-        cents = new
-        if settled:
+        if not len(empty) and np.max(np.abs(cents - old)) <= 10.0**-DECIMALS:
             break
-    else:
-        raise RuntimeError(f"centroids still move after {rounds} rounds")
+        lead = min(r.lead for r in rows)
+        if not len(empty) and _drift(cents, old) < lead:
+            v = between(old, lead)
+            a, _ = _assign(v, old)
+            cents = _settle_border(v, acc - _sums(v, a, k), n - np.bincount(a, minlength=k), old, cents, lead)
+    packed.unpersist()
     final = cents
 
     def label(batches):

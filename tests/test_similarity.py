@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from strata.operators import textsim
+from strata.operators import textsim, vectors_knn
 from strata.operators.vectors_knn import ivf_topk, tiled_topk
 from strata.plans import similarity as S
 from tests.conftest import assert_same, lake_dir
@@ -194,3 +194,24 @@ def test_every_tile_meets_its_queries(spark):
     want = {(f"v{i}", f"v{j}") for i, row in enumerate(s) for j in np.argsort(-row)[:5]}
     assert {(r.qid, r.nid) for r in exact} == want
     assert len({(r.qid, r.nid) for r in near} & want) >= 0.9 * len(want)
+
+
+def test_border_rounds_follow_those_over_all_vectors():
+    rng = np.random.default_rng(6)
+    v = rng.normal(size=(4000, 8))
+    v /= np.linalg.norm(v, axis=1)[:, None]
+
+    def following(c):
+        return vectors_knn._to_unit(vectors_knn._sums(v, vectors_knn._assign(v, c)[0], 4))
+
+    old = v[:4]
+    while vectors_knn._drift(following(old), old) > 0.01:
+        old = following(old)
+    a, _ = vectors_knn._assign(v, old)
+    border = vectors_knn._leads(v, old) < 0.05
+    got = vectors_knn._settle_border(v[border], vectors_knn._sums(v[~border], a[~border], 4), np.bincount(a[~border], minlength=4),
+                                     old, following(old), 0.05)
+    path = [following(old)]
+    while np.abs(path[-1] - got).max() > 1e-9 and len(path) < 2000:
+        path.append(following(path[-1]))
+    assert 1 < len(path) < 2000  # some rounds further on the same path
