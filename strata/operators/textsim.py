@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import simple_lower, words
+from strata.session import work_dir
 
 SHINGLE = 5
 
@@ -51,8 +52,11 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Every pair (a, b), a < b, of sets with Jaccard >= ``threshold``, with the exact value.
 
     ``sets`` is (paper_id, tokens, size).  Sets must be distinct (one
-    representative per identical set); see ``collapse_identical``.
+    representative per identical set); see ``collapse_identical``.  Prefixes and
+    candidates are written to the checkpoint folder, so that each is computed
+    once and the driver only ever plans a few joins at a time.
     """
+    work_dir(sets.sparkSession)
     tokens = sets.select("paper_id", "size", F.explode("tokens").alias("token"))
     # A token of a single set makes no pair; such tokens come first in the order and are only counted.
     freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") > 1)
@@ -61,7 +65,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         "token", "paper_id", "size",
         (F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("freq", "token"))).alias("at"))
     # A little less than the product, which may come out just above a whole number.
-    prefix = shared.filter(F.col("at") <= F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - F.lit(1e-6)) + 1)
+    prefix = shared.filter(F.col("at") <= F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - F.lit(1e-6)) + 1).checkpoint()
     a, b = (prefix.select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("paper_id", "size", "at")]) for x in "ab")
 
     def jaccard(common: Column) -> Column:
@@ -72,7 +76,8 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     cand = a.join(_shuffled(b), "token").filter(
         (F.col("paper_id_a") < F.col("paper_id_b"))
         & (F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= F.lit(threshold))
-    ).groupBy("paper_id_a", "paper_id_b", "size_a", "size_b").agg(most.alias("most")).filter(jaccard(F.col("most")) >= threshold)
+    ).groupBy("paper_id_a", "paper_id_b", "size_a", "size_b").agg(most.alias("most")).filter(
+        jaccard(F.col("most")) >= threshold).select("paper_id_a", "paper_id_b", "size_a", "size_b").checkpoint()
     ta, tb = (sets.select(F.col("paper_id").alias(f"paper_id_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
     both = cand.join(_shuffled(ta), "paper_id_a").join(_shuffled(tb), "paper_id_b")
     return both.select(F.col("paper_id_a").alias("paper_a"), F.col("paper_id_b").alias("paper_b"),
@@ -84,7 +89,9 @@ def collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The representative is the smallest paper_id with that set.
     """
-    sig = sets.select("paper_id", F.sha2(F.array_join(F.transform("tokens", F.hex), ","), 256).alias("set_sig")).persist()
+    work_dir(sets.sparkSession)
+    sig = sets.select("paper_id", F.sha2(F.array_join(F.transform("tokens", F.hex), ","), 256).alias("set_sig")).checkpoint()
     rep = sig.groupBy("set_sig").agg(F.min("paper_id").alias("rep"))
-    members = sig.join(rep, "set_sig").select("paper_id", "rep")
-    return sets.join(rep.select(F.col("rep").alias("paper_id")), "paper_id", "left_semi"), members
+    members = sig.join(_shuffled(rep), "set_sig").select("paper_id", "rep").checkpoint()
+    own = members.filter(F.col("paper_id") == F.col("rep")).select("paper_id")
+    return sets.join(_shuffled(own), "paper_id", "left_semi"), members

@@ -17,9 +17,11 @@ from strata.operators.current import latest_chunks, latest_papers
 from strata.operators.graph import connected_components
 from strata.operators.vectors_knn import ivf_topk, spherical_kmeans, tiled_topk
 from strata.plans.sql_common import CURRENT_PAPERS_CTE, WORDS_RE_SQL
+from strata.session import work_dir
 from strata.sources.lake import Lake
 
 SEP = "\u0001"
+COPY_PARTS = 16
 
 
 def _current(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -76,11 +78,14 @@ SELECT term, count(*) AS documents, CAST(sum(tf) AS BIGINT) AS occurrences, min(
 
 
 def _similar_pairs(spark: SparkSession, lake_dir: str, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """(pairs of representatives with J >= threshold, paper -> representative)."""
+    """(pairs of representatives with J >= threshold, paper -> representative), both materialized."""
+    work_dir(spark)
     # Read several times below; the lineage is one scan and one aggregation, so a cache suffices.
     sets = textsim.shingle_sets(_current(spark, lake_dir)).persist()
     reps, members = textsim.collapse_identical(sets)
-    return textsim.similar_sets(reps, threshold), members.persist()
+    pairs = textsim.similar_sets(reps, threshold).checkpoint()
+    sets.unpersist()
+    return pairs, members
 
 
 def near_duplicate_papers(spark: SparkSession, lake_dir: str, threshold: float = 0.8) -> DataFrame:
@@ -89,14 +94,17 @@ def near_duplicate_papers(spark: SparkSession, lake_dir: str, threshold: float =
     The reported jaccard is exact.  Papers with identical sets pair with J = 1.
     """
     pairs, members = _similar_pairs(spark, lake_dir, threshold)
-    ma = members.select(F.col("rep").alias("paper_a"), F.col("paper_id").alias("a"))
-    mb = members.select(F.col("rep").alias("paper_b"), F.col("paper_id").alias("b"))
-    across = pairs.join(ma, "paper_a").join(mb, "paper_b").select(
-        F.least("a", "b").alias("paper_a"), F.greatest("a", "b").alias("paper_b"), "jaccard")
-    m1, m2 = members.alias("m1"), members.alias("m2")
-    within = m1.join(m2, (F.col("m1.rep") == F.col("m2.rep")) & (F.col("m1.paper_id") < F.col("m2.paper_id"))).select(
-        F.col("m1.paper_id").alias("paper_a"), F.col("m2.paper_id").alias("paper_b"), F.lit(1.0).alias("jaccard"))
-    return across.unionByName(within)
+    # A representative pairs with itself for the copies of its own text, each pair of which counts once.
+    copied = members.filter(F.col("paper_id") != F.col("rep")).select(
+        F.col("rep").alias("paper_a"), F.col("rep").alias("paper_b"), F.lit(1.0).alias("jaccard")).distinct()
+    # The copies of one text meet in COPY_PARTS groups, so that no task makes all their pairs.
+    ma = members.select(F.col("rep").alias("paper_a"), F.col("paper_id").alias("a"),
+                        F.pmod(F.xxhash64("paper_id"), F.lit(COPY_PARTS)).alias("part"))
+    mb = members.select(F.col("rep").alias("paper_b"), F.col("paper_id").alias("b"),
+                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(COPY_PARTS - 1).cast("bigint"))).alias("part"))
+    both = pairs.unionByName(copied).join(ma.hint("merge"), "paper_a").join(mb.hint("merge"), ["paper_b", "part"]).filter(
+        (F.col("paper_a") != F.col("paper_b")) | (F.col("a") < F.col("b")))
+    return both.select(F.least("a", "b").alias("paper_a"), F.greatest("a", "b").alias("paper_b"), "jaccard")
 
 
 def duplicate_paper_clusters(spark: SparkSession, lake_dir: str, threshold: float = 0.8) -> DataFrame:

@@ -176,6 +176,31 @@ def test_set_join_never_broadcasts_shingles(spark):
     assert "Broadcast" not in _joined_sets(spark)._jdf.queryExecution().executedPlan().toString()
 
 
+def _tiny_papers(tmp_path):
+    """Three copies of one text and one near copy, made up for the test."""
+    text = " ".join(f"w{i}" for i in range(60))
+    texts = {"p3": text, "p1": text.upper(), "p2": text, "p0": text + " more", "p4": "another text of just six words"}
+    ts = pd.Timestamp("2026-03-01", tz="UTC")
+    pd.DataFrame([{"paper_id": k, "title": "t", "abstract": "", "full_text": v, "processed_timestamp": ts} for k, v in texts.items()]
+                 ).to_parquet(f"{tmp_path}/papers.parquet", coerce_timestamps="us")
+    return str(tmp_path)
+
+
+def test_near_duplicates_send_no_table_through_the_driver(spark, tmp_path):
+    lake, key = _tiny_papers(tmp_path), "spark.sql.maxBroadcastTableSize"
+    was = spark.conf.get(key)
+    spark.conf.set(key, "1b")  # any broadcast, in whichever step, fails
+    try:
+        near = S.near_duplicate_papers(spark, lake)
+        got = {(r.paper_a, r.paper_b): r.jaccard for r in near.collect()}
+    finally:
+        spark.conf.set(key, was)
+    copies = {("p1", "p2"): 1.0, ("p1", "p3"): 1.0, ("p2", "p3"): 1.0}
+    assert got == copies | {("p0", p): 56 / 57 for p in ("p1", "p2", "p3")}
+    # Earlier steps are done and written, so the driver plans the last few joins only.
+    assert near._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 2
+
+
 def test_every_tile_meets_its_queries(spark):
     """Also when tiles stay in partitions of their own, as in large tables."""
     rng = np.random.default_rng(5)
